@@ -179,3 +179,19 @@ WHERE Provider IS NOT NULL
   AND Provider NOT IN (SELECT Provider FROM provider_labels)
 GROUP BY Provider
 """
+
+PROVIDER_CLASS_DISTRIBUTION_SQL = f"""{JOINED_CLAIMS_CTE},
+kept AS (
+    SELECT DISTINCT j.Provider FROM joined j JOIN provider_labels l ON j.Provider = l.Provider
+),
+stages AS (
+    SELECT 'labels' AS stage, CASE WHEN PotentialFraud = 'Yes' THEN 1 ELSE 0 END AS is_fraud
+    FROM provider_labels
+    UNION ALL
+    SELECT 'features' AS stage, CASE WHEN l.PotentialFraud = 'Yes' THEN 1 ELSE 0 END
+    FROM kept JOIN provider_labels l USING (Provider)
+)
+SELECT stage, CAST(is_fraud AS INTEGER) AS is_fraud, CAST(count(*) AS BIGINT) AS providers,
+       count(*) / sum(count(*)) OVER (PARTITION BY stage) AS share
+FROM stages GROUP BY stage, is_fraud
+"""
