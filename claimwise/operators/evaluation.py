@@ -80,19 +80,18 @@ def threshold_sweep(df: DataFrame, by: Sequence[str] = (), grid: Sequence[float]
     """
     grid = list(grid) if grid is not None else threshold_grid()
     metric = metric or ("f2" if beta == 2 else "f1" if beta == 1 else "f_beta")
-    pos = F.col(LABEL) == 1
-    neg = F.col(LABEL) == 0
-    aggs = [F.count_if(pos).alias("__p")]
+    # Built as SQL expression text: one call per expression instead of one per
+    # operator keeps plan construction cheap for the 100 conditional counts.
+    # Thresholds are written as double literals (``D``) with round-trip precision.
+    aggs = [F.expr(f"count_if({LABEL} = 1)").alias("__p")]
     for i, t in enumerate(grid):
-        pred = F.col(SCORE) >= F.lit(t)
-        aggs += [F.count_if(pos & pred).alias(f"__tp{i}"), F.count_if(neg & pred).alias(f"__fp{i}")]
+        aggs += [F.expr(f"count_if({LABEL} = 1 AND {SCORE} >= {t!r}D)").alias(f"__tp{i}"),
+                 F.expr(f"count_if({LABEL} = 0 AND {SCORE} >= {t!r}D)").alias(f"__fp{i}")]
     wide = df.groupBy(*by).agg(*aggs)
-    points = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("threshold_index"), F.lit(t).alias("threshold"),
-                 F.col(f"__tp{i}").alias("tp"), F.col(f"__fp{i}").alias("fp"),
-                 (F.col("__p") - F.col(f"__tp{i}")).alias("fn"))
-        for i, t in enumerate(grid)])).alias("pt")
-    long = wide.select(*by, points).select(*by, "pt.*")
+    points = ", ".join(
+        f"named_struct('threshold_index', {i}, 'threshold', {t!r}D, 'tp', __tp{i}, "
+        f"'fp', __fp{i}, 'fn', __p - __tp{i})" for i, t in enumerate(grid))
+    long = wide.select(*by, F.expr(f"inline(array({points}))"))
     return long.select(*by, F.col("threshold_index").cast("int").alias("threshold_index"),
                        "threshold", "tp", "fp", "fn",
                        f_beta("tp", "fp", "fn", beta).alias(metric))

@@ -40,8 +40,13 @@ def _slices(df: DataFrame, num_slices: int | None) -> int:
 
 def with_slices(df: DataFrame, by: Sequence[str], order: Column, num_slices: int,
                 accuracy: int = 10000) -> DataFrame:
-    """Add ``ORDER`` and a ``SLICE`` id: contiguous, balanced ranges of the order
-    within each group, from bounds fitted once and fixed as a literal table."""
+    """Add a ``SLICE`` id: contiguous, balanced ranges of ``order`` within each
+    group, from bounds fitted once and fixed as a literal table.
+
+    The slice is a non-decreasing function of ``order`` (compared as double),
+    so rows that tie on it share a slice and each slice is one contiguous run
+    of the full order.
+    """
     by = list(by)
     base = df.withColumn(ORDER, order.cast("double"))
     qs = [i / num_slices for i in range(1, num_slices)]
@@ -64,30 +69,39 @@ def with_slices(df: DataFrame, by: Sequence[str], order: Column, num_slices: int
     return joined.withColumn(SLICE, slice_id).drop(BOUNDS)
 
 
-def ordered_running_totals(df: DataFrame, by: Sequence[str], key: Column | str,
+def ordered_running_totals(df: DataFrame, by: Sequence[str],
+                           key: Column | str | Sequence[Column | str],
                            values: Sequence[str], descending: bool = False,
                            num_slices: int | None = None) -> DataFrame:
     """Add running totals, group totals, rank and next-row values.
 
-    Rows must be unique per ``(*by, key)`` (aggregate ties first). For each row:
+    ``key`` is one column or a list (compared in turn); rows must be unique per
+    ``(*by, key)`` (aggregate ties first). The first key column must be
+    numeric; ``descending`` needs numeric keys. For each row:
 
     * ``cum_<v>``: sum of ``v`` over rows of its group up to and including it,
-      in ascending ``key`` order (descending when ``descending``);
+      in ascending key order (descending when ``descending``);
     * ``total_<v>``: sum of ``v`` over its group;
     * ``rank``: 1-based position of the row in its group's order;
     * ``next_<v>``: ``v`` of the following row in the order (NULL for the last).
     """
     by = list(by)
-    key_col = F.col(key) if isinstance(key, str) else key
-    order = -key_col if descending else key_col
-    ranged = with_slices(df, by, order, _slices(df, num_slices)).withColumn("__one", F.lit(1))
+    keys = list(key) if isinstance(key, (list, tuple)) else [key]
+    keys = [F.col(k) if isinstance(k, str) else k for k in keys]
+    if descending:
+        keys = [-k for k in keys]
+    order_names = [f"__o{i}" for i in range(len(keys))]
+    keyed = df.select("*", *[k.alias(n) for k, n in zip(keys, order_names)])
+    ranged = with_slices(keyed, by, F.col(order_names[0]), _slices(df, num_slices)).withColumn(
+        "__one", F.lit(1))
     vals = list(values) + ["__one"]
+    order_cols = [F.col(n) for n in order_names]
 
     # Per-slice totals and first rows: a table of (slices x groups) rows.
-    first_w = Window.partitionBy(SLICE, *by).orderBy(ORDER)
+    first_w = Window.partitionBy(SLICE, *by).orderBy(*order_cols)
     slice_tot = ranged.groupBy(SLICE, *by).agg(
         *[F.sum(v).alias(f"__slice_{v}") for v in vals],
-        F.min_by(F.struct(*[F.col(v) for v in vals]), F.col(ORDER)).alias("__first"))
+        F.min_by(F.struct(*[F.col(v) for v in vals]), F.struct(*order_cols)).alias("__first"))
     before = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     nxt = Window.partitionBy(*by).orderBy(SLICE)
@@ -98,8 +112,7 @@ def ordered_running_totals(df: DataFrame, by: Sequence[str], key: Column | str,
         *[F.sum(f"__slice_{v}").over(whole).alias(f"total_{v}") for v in values],
         *[F.lead(F.col(f"__first.{v}")).over(nxt).alias(f"__nextslice_{v}") for v in values])
 
-    running = Window.partitionBy(SLICE, *by).orderBy(ORDER).rowsBetween(
-        Window.unboundedPreceding, 0)
+    running = first_w.rowsBetween(Window.unboundedPreceding, 0)
     within = ranged.select(
         "*",
         *[F.sum(v).over(running).alias(f"__run_{v}") for v in vals],

@@ -395,3 +395,16 @@ def provider_unique_counts_approx(spark: SparkSession, data_dir: str,
         estimate("AttendingPhysician").alias("unique_attending"),
         estimate("OperatingPhysician").alias("unique_operating"))
     return est.join(t.labels.select("Provider"), on="Provider", how="left_semi")
+
+
+def labelled_providers_with_claims(tables: HealthcareTables) -> DataFrame:
+    """(Provider, PotentialFraud) for the rows of the provider feature table.
+
+    A provider is kept when it has a label and at least one claim; the member
+    join never drops a claim, so this needs only the claims' Provider column
+    (a semi join) rather than the whole roll-up.
+    """
+    providers = tables.inpatient.select("Provider").unionByName(
+        tables.outpatient.select("Provider")).filter(F.col("Provider").isNotNull())
+    return tables.labels.join(providers, on="Provider", how="left_semi").select(
+        "Provider", equals_flag("PotentialFraud", "Yes").alias("PotentialFraud"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "claimwise",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Skip capturing a Python call site for every Column call while plans
+        # are built; error messages still name the failing expression.
+        "spark.sql.pyspark.dataFrameQueryContext.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -53,21 +57,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder)
     and makes it the SparkContext checkpoint folder, so ``DataFrame.checkpoint``
-    writes there. Raises when the session names none: a machine-local fallback
-    would not survive the loss of an executor.
+    writes there. A session on a cluster that names none is an error: a
+    machine-local folder would not survive the loss of an executor. A local-mode
+    session (a single machine, as in tests) gets a fresh folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     sc = spark.sparkContext
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir to a folder on "
-            "storage that every executor can reach.")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="claimwise-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError(
+        "No shared folder configured: set spark.checkpoint.dir to a folder on "
+        "storage that every executor can reach.")
 
 
 def output_root(spark: SparkSession) -> str:
