@@ -40,11 +40,9 @@ def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000
 
 def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
     """Replace NULLs of each column by its fitted value (kept as double)."""
-    out = df
-    for c, v in values.items():
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"),
-                                           F.lit(v).cast("double")))
-    return out
+    return df.select(*[
+        F.coalesce(F.col(c).cast("double"), F.lit(values[c]).cast("double")).alias(c)
+        if c in values else F.col(c) for c in df.columns])
 
 
 def median_impute(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -72,10 +70,9 @@ def standardize_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[flo
 
 def standardize_with(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
     """(x - mean) / sd per column with fitted statistics; NULL stays NULL."""
-    out = df
-    for c, (mean, sd) in stats.items():
-        out = out.withColumn(c, (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd))
-    return out
+    return df.select(*[
+        ((F.col(c).cast("double") - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(c)
+        if c in stats else F.col(c) for c in df.columns])
 
 
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:

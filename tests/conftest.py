@@ -21,7 +21,8 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[8]", app_name="claimwise-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": os.path.join(scratch, "ckpt"),
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": os.path.join(scratch, "ckpt"),
                                    "spark.sql.warehouse.dir": os.path.join(scratch, "wh")})
     yield session
     session.stop()
