@@ -56,7 +56,10 @@ def materialize(df: DataFrame) -> DataFrame:
     later plan a plain scan to start from.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def positional(n: int) -> list[str]:
@@ -102,17 +105,18 @@ def vehicle_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
 
 def with_split(rows: DataFrame, key: str, stratified: bool = True, val_size: float = 0.1,
                seed: int = SEED) -> DataFrame:
-    return splits.train_val_test_split(rows, key, "label" if stratified else None, 0.2,
-                                       val_size, seed)
+    """Assign the split once and keep the result, so later passes read it back."""
+    return materialize(splits.train_val_test_split(rows, key, "label" if stratified else None,
+                                                   0.2, val_size, seed))
 
 
 def standardized(table: ModelTable, fit_on: tuple[str, ...] = ("train",)) -> ModelTable:
     """Standardize features with statistics of the ``fit_on`` splits; NULL -> 0."""
     stats = transforms.standardize_stats(table.part(*fit_on), table.features)
-    out = table.df.select(
+    out = materialize(table.df.select(
         table.key, table.label, "split",
         *[F.coalesce((F.col(c) - F.lit(m)) / F.lit(s), F.lit(0.0)).alias(c)
-          for c, (m, s) in stats.items()])
+          for c, (m, s) in stats.items()]))
     return ModelTable(out, table.key, table.label, table.features, table.names)
 
 

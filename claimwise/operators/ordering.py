@@ -51,7 +51,7 @@ def with_slices(df: DataFrame, by: Sequence[str], order: Column, num_slices: int
     base = df.withColumn(ORDER, order.cast("double"))
     qs = [i / num_slices for i in range(1, num_slices)]
     if not qs:
-        return base.withColumn(SLICE, F.lit(0))
+        return df.withColumn(SLICE, F.lit(0))
     fitted = base.groupBy(*by).agg(
         F.array_distinct(F.percentile_approx(ORDER, qs, accuracy)).alias(BOUNDS)).collect()
     spark = df.sparkSession
