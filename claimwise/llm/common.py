@@ -30,15 +30,18 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def map_texts(df: DataFrame, text: str, fields: T.StructType,
-              kernel: Callable[[], Callable[[list], list]], keep: list[str]) -> DataFrame:
+              kernel: Callable[[], Callable[[list], list]], keep: list[str],
+              also: str | None = None) -> DataFrame:
     """Add columns computed from a text column by a Python kernel, batch by batch.
 
     ``kernel()`` runs once in each task and returns a function from a list of
     UTF-8 byte strings (or None) to one list of values for each of ``fields``.
-    The columns in ``keep`` pass through; one named like a new field is replaced.
+    The columns in ``keep`` pass through; one named like a new field is replaced. With
+    ``also``, the function gets pairs of a text and that column's value.
     """
     kept = [c for c in keep if c not in fields.names]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("__text"))
+    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("__text"),
+                       *([F.col(f"`{also}`").alias("__also")] if also else []))
     schema = T.StructType([source.schema[c] for c in kept] + fields.fields)
     out = to_arrow_schema(schema)
 
@@ -46,6 +49,8 @@ def map_texts(df: DataFrame, text: str, fields: T.StructType,
         work = kernel()
         for batch in batches:
             texts = batch.column(len(kept)).cast(pa.binary()).to_pylist()
+            if also:
+                texts = list(zip(texts, batch.column(len(kept) + 1).to_pylist()))
             made = [pa.array(v, type=out.field(len(kept) + i).type)
                     for i, v in enumerate(work(texts))]
             columns = [batch.column(i).cast(out.field(i).type) for i in range(len(kept))]
