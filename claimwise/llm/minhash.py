@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from claimwise.llm.common import connected_components, settle
 
-#: A signature has BANDS * ROWS minima. A pair at similarity s shares a bucket with probability 1 - (1 - s ** ROWS) ** BANDS,
-#: which is 0.986 at 0.8 and 0.9996 at 0.9.
-BANDS, ROWS = 6, 3
+#: A signature has BANDS * ROWS minima. A pair at similarity s shares a bucket with
+#: probability 1 - (1 - s ** ROWS) ** BANDS, which is 0.985 at 0.8 and 0.9997 at 0.9.
+BANDS, ROWS = 8, 4
+#: The share of minima that a pair must have in common to be compared in full. At a
+#: similarity of 0.8, all but 5 in 1000 pairs do.
+AGREEMENT = 0.6
 
 
 def flips(count: int, seed: int = 1) -> list[int]:
@@ -40,12 +43,9 @@ def alike(left: Column, right: Column, similarity: float) -> Column:
 
 
 def signatures_agree(left: Column, right: Column) -> Column:
-    """Whether two signatures have at least half of their minima in common.
-
-    At a similarity of 0.8, all but 4 in 1000 pairs do.
-    """
+    """Whether two signatures share enough minima; empty ones always do."""
     same = F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda equal: equal)
-    return F.size(same) * 2 >= F.size(left)
+    return F.size(same) >= F.size(left) * AGREEMENT
 
 
 def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
