@@ -275,7 +275,7 @@ def provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     report: dict = {}
     table = provider_feature_table(HealthcareTables(spark, data_dir), report)
-    path = output_path(spark, "provider_features")
+    path = output_path(spark, data_dir, "provider_features")
     table.write.mode("overwrite").parquet(path)
     counts = observed_counts(report)
     log.info("provider_features rows: %s", counts)
@@ -331,7 +331,7 @@ def claim_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     and write the enriched claim table (replacing any earlier version)."""
     t = HealthcareTables(spark, data_dir)
     enriched = enrich_claims(claim_union(t.inpatient, t.outpatient), t.members)
-    path = output_path(spark, "claim_enrichment")
+    path = output_path(spark, data_dir, "claim_enrichment")
     enriched.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -402,9 +402,10 @@ def labelled_providers_with_claims(tables: HealthcareTables) -> DataFrame:
 
     A provider is kept when it has a label and at least one claim; the member
     join never drops a claim, so this needs only the claims' Provider column
-    (a semi join) rather than the whole roll-up.
+    (a semi join) rather than the whole roll-up. Each provider is
+    reduced to one row before the shuffle, so a large one weighs no more than others.
     """
     providers = tables.inpatient.select("Provider").unionByName(
-        tables.outpatient.select("Provider")).filter(F.col("Provider").isNotNull())
+        tables.outpatient.select("Provider")).filter(F.col("Provider").isNotNull()).distinct()
     return tables.labels.join(providers, on="Provider", how="left_semi").select(
         "Provider", equals_flag("PotentialFraud", "Yes").alias("PotentialFraud"))

@@ -191,6 +191,6 @@ def score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("__known").isNull(), F.lit("unknown_claim")))
     rejected = checked.select("PolicyNumber", "model", "score", reason.alias("reason")).filter(
         F.col("reason").isNotNull())
-    path = output_path(spark, "vehicle_score_quarantine")
+    path = output_path(spark, data_dir, "vehicle_score_quarantine")
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -192,10 +192,10 @@ def vehicle_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("vehicle_claims shape: %s; null counts: %s", shape.asDict(),
              {r.column_name: r.null_count for r in nulls})
     table = vehicle_feature_table(claims)
-    path = output_path(spark, "vehicle_claim_features")
+    path = output_path(spark, data_dir, "vehicle_claim_features")
     table.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
-    distribution_json_sink(out, LABEL, output_path(spark, "vehicle_class_counts"))
+    distribution_json_sink(out, LABEL, output_path(spark, data_dir, "vehicle_class_counts"))
     return out
 
 
@@ -232,7 +232,7 @@ def vehicle_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and share per fraud class; also written as a class-to-count JSON object."""
     claims = vehicle_claims(spark, data_dir)
-    distribution_json_sink(claims, LABEL, output_path(spark, "vehicle_class_distribution"))
+    distribution_json_sink(claims, LABEL, output_path(spark, data_dir, "vehicle_class_distribution"))
     return profile.class_distribution(claims, LABEL, count_name="claims").select(
         F.col(LABEL).cast("int").alias(LABEL), "claims", "share")
 

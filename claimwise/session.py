@@ -8,6 +8,7 @@ object store). ``claimwise.output.dir`` may point outputs elsewhere.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import tempfile
@@ -86,8 +87,10 @@ def output_root(spark: SparkSession) -> str:
     return posixpath.join(checkpoint_root(spark), "claimwise-tables")
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    return posixpath.join(output_root(spark), *parts)
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of an output table; each input folder has its own."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join(output_root(spark), tag, name)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

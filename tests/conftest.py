@@ -1,43 +1,5 @@
-"""Shared fixtures: one local Spark session and the test table folders.
+"""Makes the shared fixtures known to all tests."""
 
-TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
-"""
+from fixtures import odd, sf0001, sf001, spark
 
-from __future__ import annotations
-
-import os
-import tempfile
-
-import pytest
-
-from claimwise.session import build_session
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session("local[8]", app_name="claimwise-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g",
-                                   "spark.checkpoint.dir": os.path.join(scratch, "ckpt"),
-                                   "spark.sql.warehouse.dir": os.path.join(scratch, "wh")})
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
+__all__ = ["odd", "sf0001", "sf001", "spark"]

@@ -8,6 +8,7 @@ from claimwise.plans import scores_sql
 from claimwise.plans import versions as batch_versions
 from claimwise.plans import versions_sql
 from claimwise.streaming import ingest, score_metrics, streaming_sql, versions, volume
+from claimwise.streaming.sources import run_to_completion, table_stream
 
 from support import assert_matches_sql
 
@@ -49,3 +50,19 @@ def test_upsert_is_order_and_batch_independent(spark, sf001):
     for p in (parts[1], parts[0]):
         merged = merge_versions(merged, latest_versions(p))
     assert whole.exceptAll(merged).count() == 0 and merged.exceptAll(whole).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    """A table of several part files gives the rows that the single file gives."""
+    for name in ("inpatient_claims", "outpatient_claims"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    one = table_stream(spark, sf001, "inpatient_claims")
+    parts = table_stream(spark, str(tmp_path), "inpatient_claims")
+    counts = []
+    for i, stream in enumerate((one, parts)):
+        out = f"{tmp_path}/out{i}"
+        query = (stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state{i}")
+                 .trigger(availableNow=True).start(out))
+        run_to_completion(query)
+        counts.append(spark.read.parquet(out).count())
+    assert counts[0] == counts[1] > 0
