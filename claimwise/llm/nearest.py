@@ -20,6 +20,9 @@ TABLES, FUNCTIONS, WIDTH = 4, 6, 2.5
 PROBES = 24
 #: Vectors of a bucket compared at once; a larger bucket is cut into several.
 BLOCK = 2048
+#: Vectors that give each query a lower bound: what scores less than the query's 2 * k-th
+#: best of this sample isn't among its k best of all rows, and tasks don't pass it on.
+SAMPLE = 2048
 #: Neighbours that a task holds before it passes them on.
 HELD = 1_000_000
 
@@ -86,12 +89,15 @@ def best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.nd
 
 
 def compare(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-            k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The ``k`` best of ``vectors`` for each query, as (query, vector, score) arrays."""
+            floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``k`` best of ``vectors`` for each query, as (query, vector, score) arrays.
+
+    Those below a query's floor are left out.
+    """
     for at in range(0, len(queries), 64):
         part, own = queries[at:at + 64], query_ids[at:at + 64]
         rough = np.where(own[:, None] == ids[None], -np.inf, part @ vectors.T)
-        last = np.sort(rough, axis=1)[:, [-min(k, len(ids))]]
+        last = np.maximum(np.sort(rough, axis=1)[:, [-min(k, len(ids))]], floors[at:at + 64, None])
         # The products may be off in the last digits, so near ties are scored again one by one.
         q, v = np.nonzero((rough >= last - 1e-9 * np.abs(last)) & np.isfinite(rough))
         score = (part[q] * vectors[v]).sum(axis=1)
@@ -119,27 +125,40 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, v
         return vectors.sparkSession.createDataFrame([], output)
     hashing = vectors.sparkSession.sparkContext.broadcast(Hashing(size, longest ** 0.5))
 
+    sample = usable.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    known = vectors.sparkSession.sparkContext.broadcast(
+        (np.array([r["id"] for r in sample]), np.array([r["v"] for r in sample])))
+
+    def floor_of(ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        others, values = known.value
+        if len(others) <= 2 * k:
+            return np.full(len(ids), -np.inf)
+        score = np.where(ids[:, None] == others[None], -np.inf, queries @ values.T)
+        return np.sort(score, axis=1)[:, -2 * k]
+
     def hashed(queries: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
                     found = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
                     buckets = hashing.value.probes(found) if queries else hashing.value.home(found)
-                    yield pa.RecordBatch.from_pydict({
-                        "id": batch.column(0), "v": batch.column(1), "buckets": pa.array(list(buckets))})
+                    floors = floor_of(batch.column(0).to_numpy(), found) if queries else np.zeros(len(found))
+                    yield pa.RecordBatch.from_pydict({"id": batch.column(0), "v": batch.column(1), "floor": floors,
+                                                      "buckets": pa.array(list(buckets))})
         return run
 
-    schema = "id long, v array<double>, buckets array<long>"
+    schema = "id long, v array<double>, floor double, buckets array<long>"
     index = settle(usable.select("id", "v").mapInArrow(hashed(False), schema)
                    .select("id", "v", F.explode("buckets").alias("bucket")))
     blocks = index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     rows = index.join(blocks, "bucket").select(
-        F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "blocks")).alias("unit"), F.lit(False).alias("asks"), "id", "v")
+        F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "blocks")).alias("unit"), F.lit(False).alias("asks"), "id", "v",
+        F.lit(0.0).alias("floor"))
     probes = (usable.where("asks").select("id", "v").mapInArrow(hashed(True), schema)
-              .select("id", "v", F.explode("buckets").alias("bucket")).join(blocks, "bucket")
-              .select("id", "v", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+              .select("id", "v", "floor", F.explode("buckets").alias("bucket")).join(blocks, "bucket")
+              .select("id", "v", "floor", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
               .select(F.xxhash64("bucket", F.col("block").cast("long")).alias("unit"), F.lit(True).alias("asks"),
-                      "id", "v"))
+                      "id", "v", "floor"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -152,12 +171,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, v
         for table in whole_groups(batches, "unit"):
             asks, ids = table.column("asks").to_numpy(), table.column("id").to_numpy()
             values = table.column("v").combine_chunks().flatten().to_numpy().reshape(len(ids), size)
-            units = table.column("unit").to_numpy()
+            units, floors = table.column("unit").to_numpy(), table.column("floor").to_numpy()
             cuts = np.concatenate([[0], np.flatnonzero(units[1:] != units[:-1]) + 1, [len(ids)]])
             for a, b in zip(cuts[:-1], cuts[1:]):
                 q, r = a + np.flatnonzero(asks[a:b]), a + np.flatnonzero(~asks[a:b])
                 if len(q) and len(r):
-                    for found in compare(values[q], ids[q], values[r], ids[r], k):
+                    for found in compare(values[q], ids[q], values[r], ids[r], floors[q], k):
                         held.append(found)
                         count += len(found[0])
                         if count > HELD:
