@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimwise.session import checkpoint_root
 
+#: Rows of a few numbers each that a join may send to every executor: some tens of MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -29,6 +32,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_side(df: DataFrame) -> DataFrame:
+    """Mark a stored frame of narrow rows for a broadcast join if it has few enough of them.
+
+    Larger ones are left to a shuffle join, with the same result.
+    """
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
 def map_texts(df: DataFrame, text: str, fields: T.StructType,
               kernel: Callable[[], Callable[[list], list]], keep: list[str],
               also: str | None = None) -> DataFrame:

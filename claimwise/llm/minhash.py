@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.common import connected_components, settle
+from claimwise.llm.common import connected_components, settle, small_side
 
 #: A signature has BANDS * ROWS minima. A pair at similarity s shares a bucket with
 #: probability 1 - (1 - s ** ROWS) ** BANDS, which is 0.985 at 0.8 and 0.9997 at 0.9.
@@ -62,10 +62,11 @@ def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
     are still in different groups meet, so no link is lost and a large group of copies
     never expands into all of its pairs.
     """
-    pivots = (members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("top"))
-              .where("pivot < top").select("bucket", "pivot"))
-    shared = settle(members.join(pivots, "bucket").where("node <> pivot").select("bucket", "pivot", "node"))
-    known = settle(describe(shared.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()))
+    pivots = settle(members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("top"))
+                    .where("pivot < top").select("bucket", "pivot"))
+    shared = settle(members.join(small_side(pivots), "bucket").where("node <> pivot").select("bucket", "pivot", "node"))
+    nodes = settle(shared.select(F.explode(F.array("pivot", "node")).alias("node")).distinct())
+    known = settle(describe(small_side(nodes)))
 
     def verify(pairs: DataFrame) -> DataFrame:
         def with_both(pairs: DataFrame, column: str) -> DataFrame:
