@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,12 +32,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame) -> DataFrame:
+def small_side(df: DataFrame, weight: Column | None = None) -> DataFrame:
     """Mark a stored frame of narrow rows for a broadcast join if it has few enough of them.
 
-    Larger ones are left to a shuffle join, with the same result.
+    Larger ones are left to a shuffle join, with the same result. ``weight`` says as how
+    many narrow rows a row with a list counts.
     """
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    rows = df.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0]
+    return F.broadcast(df) if (rows or 0) <= BROADCAST_ROWS else df
 
 
 def map_texts(df: DataFrame, text: str, fields: T.StructType,

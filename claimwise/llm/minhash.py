@@ -52,8 +52,8 @@ def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
                  same: Callable[[Column, Column], Column]) -> DataFrame:
     """Groups of nodes that chains of like pairs connect, as ``node``, ``component``.
 
-    ``members`` has a row for each ``bucket`` that a ``node`` (a long) is in. ``describe``
-    takes a table of nodes and returns ``node``, ``signature`` and ``body``; ``same`` says
+    ``members`` has a row for each ``bucket`` that a ``node`` (a long) is in; rows may repeat.
+    ``describe`` takes a table of nodes and returns ``node``, ``signature`` and ``body``; ``same`` says
     whether two bodies are alike, and is only asked if the signatures agree. Nodes without
     a partner are left out; ``component`` is the smallest node of a group.
 
@@ -64,7 +64,8 @@ def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
     """
     pivots = settle(members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("top"))
                     .where("pivot < top").select("bucket", "pivot"))
-    shared = settle(members.join(small_side(pivots), "bucket").where("node <> pivot").select("bucket", "pivot", "node"))
+    shared = settle(members.join(small_side(pivots), "bucket").where("node <> pivot")
+                    .select("bucket", "pivot", "node").distinct())
     nodes = settle(shared.select(F.explode(F.array("pivot", "node")).alias("node")).distinct())
     known = settle(describe(small_side(nodes)))
 

@@ -51,7 +51,7 @@ def test_lines_keep_the_first_of_each_group(spark):
 def test_passages_are_found_inside_longer_texts(docs):
     found = passage_dedup.repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == {1, 2, 3, 7, 8}
-    assert all(70 - 32 < r.start < 130 for r in found if r.doc_id == 7)
+    assert all(70 - 25 < r.start < 130 for r in found if r.doc_id == 7)
     assert not any(r.removed for r in found if r.doc_id == 1)
 
 
