@@ -1,35 +1,27 @@
-"""Boosted-tree grid search by stratified five-fold cross-validation, and the
-tuned boosted-tree experiment on provider features.
-
-The tuning pool and folds are those of the neural search (train and
-validation rows of the 72/8/20 split, five class-balanced folds). Every
-candidate is fitted on four folds with MLlib's ``GBTClassifier``; the round
-prefix is kept by the held-out fold's AUC (up to 500 rounds, patience 30), and
-the fold score is the best F2 over the 50-point threshold grid on that fold.
-
-Each fit is a distributed MLlib job over the cached fold. The fits are
-independent, so they are launched from a driver thread pool, as
-``CrossValidator(parallelism=...)`` does, and Spark's scheduler interleaves
-their jobs on the executors. MLlib's booster is first-order and has no L2
-penalty on leaf values, so grid candidates that differ only in ``reg_lambda``
-give the same model; each distinct MLlib setting is fitted once per fold and
-its scores are shared by those candidates.
+"""Boosted-tree grid search by stratified five-fold cross-validation, the tuned
+experiment on provider features, and the provider model saved as a table.
+
+The tuning pool and folds are those of the neural search (train and validation rows of
+the 72/8/20 split, five class-balanced folds). Every candidate is fitted on four folds,
+its rounds kept by AUC on the fifth, where its best F2 over the 50-point threshold grid is
+the fold score. All fits are tasks of one Spark job.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from claimwise.models import boosted_trees, inputs, report
+from claimwise.models import inputs, report
+from claimwise.models.boosted_trees import (NODE_FIELDS, NODE_SCHEMA, START_MARGIN, BoostSettings,
+                                            boost, fit_rows, fit_trees, run_fits, score_with)
 from claimwise.models.inputs import ModelTable
 from claimwise.models.network_search import parameter_grid
 from claimwise.models.tuning import CV_FOLDS, tuning_folds
 from claimwise.operators import evaluation as ev
+from claimwise.session import output_path
 
 # The boosted-tree search grid: 3 x 2 x 2 x 3 x 2 = 72 candidates, last key fastest.
 BOOSTED_TREES_GRID = {
@@ -41,38 +33,6 @@ BOOSTED_TREES_GRID = {
 }
 CV_ROUNDS, CV_PATIENCE = 500, 30
 REFIT_ROUNDS, REFIT_PATIENCE = 1000, 50
-# Fits running at once; each one is a chain of small distributed jobs.
-MAX_CONCURRENT_FITS = 16
-# Rows per partition of a fold's training rows; enough partitions to spread
-# a large table over the cluster without paying task overhead on small ones.
-ROWS_PER_PARTITION = 200_000
-
-SEARCH_SCHEMA = ("rank int, candidate int, max_depth int, learning_rate double, "
-                 "subsample double, min_child_weight double, reg_lambda double, metric string, "
-                 "mean_score double, std_score double, min_score double, max_score double, "
-                 "folds int, mean_best_round double")
-
-
-def mllib_settings(candidate: dict) -> tuple:
-    """The part of a candidate that MLlib's booster uses."""
-    return (int(candidate["max_depth"]), float(candidate["learning_rate"]),
-            float(candidate["subsample"]), float(candidate["min_child_weight"]))
-
-
-@dataclass
-class FoldFit:
-    """Result of one fit on four folds, scored on the fifth."""
-
-    settings: tuple
-    fold: int
-    score: float = 0.0
-    best_round: int = 0
-
-
-def _fit_params(settings: tuple) -> dict:
-    depth, rate, subsample, child = settings
-    return dict(max_depth=depth, learning_rate=rate, subsample=subsample,
-                min_child_weight=child)
 
 
 def best_grid_f(scored: DataFrame, beta: float) -> tuple[float, float]:
@@ -85,130 +45,96 @@ def best_grid_f(scored: DataFrame, beta: float) -> tuple[float, float]:
     return float(best.threshold), float(best[metric] or 0.0)
 
 
-def fold_frames(rows: DataFrame, k: int, features: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(training rows, held-out rows) of fold ``k``.
+def best_fold_f(label: np.ndarray, score: np.ndarray, beta: float) -> float:
+    """The best F-beta of one fold over the threshold grid."""
+    flagged = score[:, None] >= np.array(ev.threshold_grid())
+    hits = flagged[label == 1].sum(axis=0)
+    of = beta ** 2 * (label == 1).sum() + flagged.sum(axis=0)
+    return float(((1 + beta ** 2) * hits / np.maximum(of, 1)).max())
 
-    Training rows are merged into about one partition per ``ROWS_PER_PARTITION``
-    rows without a shuffle, which keeps their order, and so MLlib's seeded
-    subsampling, the same from run to run.
-    """
-    train = rows.filter(F.col("fold") != k).select("label", *features)
-    n = train.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    if train.rdd.getNumPartitions() > parts:
-        train = train.coalesce(parts)
-    return train, rows.filter(F.col("fold") == k).select("label", *features)
 
+def boosted_cv_scores(table: ModelTable, beta: float = 2.0, grid: dict | None = None,
+                      max_rounds: int = CV_ROUNDS, patience: int = CV_PATIENCE,
+                      seed: int = inputs.SEED) -> DataFrame:
+    """One row per (candidate, fold): ``score`` and ``best_round``."""
+    candidates = [BoostSettings(**c) for c in parameter_grid(grid or BOOSTED_TREES_GRID)]
+    rows = fit_rows(tuning_folds(table, CV_FOLDS, seed), table.features, "fold", seed)
 
-def boosted_cv_fits(table: ModelTable, beta: float = 2.0, grid: dict | None = None,
-                    max_rounds: int = CV_ROUNDS, patience: int = CV_PATIENCE,
-                    seed: int = inputs.SEED) -> tuple[list[dict], list[FoldFit]]:
-    """Fit every distinct MLlib setting of the grid once per fold.
+    def fit(rows, i):
+        candidate, fold = divmod(i, CV_FOLDS)
+        held = rows.group == fold
+        trees, score = boost(rows, held, candidates[candidate], max_rounds, patience, seed)
+        return [{"candidate": candidate, "fold": fold, "score": best_fold_f(rows.label[held], score, beta),
+                 "best_round": float(len(trees))}]
 
-    Returns the candidates and one ``FoldFit`` per (setting, fold).
-    """
-    spark = table.df.sparkSession
-    candidates = parameter_grid(grid or BOOSTED_TREES_GRID)
-    rows = tuning_folds(table, CV_FOLDS, seed)
-    folds = [fold_frames(rows, k, table.features) for k in range(CV_FOLDS)]
-    for train, val in folds:
-        train.cache().count(), val.cache().count()
-    settings = list(dict.fromkeys(mllib_settings(c) for c in candidates))
-    jobs = [FoldFit(s, k) for s in settings for k in range(CV_FOLDS)]
-
-    def fit(job: FoldFit) -> FoldFit:
-        train, val = folds[job.fold]
-        trees, _, _ = boosted_trees.fit_with_early_stopping(
-            train, val, table.features, max_rounds=max_rounds, patience=patience,
-            cache_validation=False, seed=seed, **_fit_params(job.settings))
-        scored = boosted_trees.score_with(val, table.features, trees, ["label"])
-        _, job.score = best_grid_f(scored, beta)
-        job.best_round = len(trees)
-        return job
-
-    workers = max(1, min(MAX_CONCURRENT_FITS, int(spark.sparkContext.defaultParallelism),
-                         len(jobs)))
-    with ThreadPoolExecutor(workers) as pool:
-        fits = list(pool.map(fit, jobs))
-    for train, val in folds:
-        train.unpersist(), val.unpersist()
-    return candidates, fits
-
-
-def fold_scores(candidates: list[dict], fits: list[FoldFit]) -> list[tuple]:
-    """(candidate, fold, score, best_round) for every candidate and fold."""
-    by_setting = {}
-    for f in fits:
-        by_setting.setdefault(f.settings, []).append(f)
-    return [(i, f.fold, f.score, float(f.best_round)) for i, c in enumerate(candidates)
-            for f in by_setting[mllib_settings(c)]]
-
-
-def best_candidate(candidates: list[dict], fits: list[FoldFit]) -> int:
-    """Index of the candidate with the highest mean fold score (ties to the earliest)."""
-    totals = [0.0] * len(candidates)
-    for i, _, score, _ in fold_scores(candidates, fits):
-        totals[i] += score
-    return max(range(len(totals)), key=lambda i: (totals[i] / CV_FOLDS, -i))
-
-
-def rank_candidates(spark: SparkSession, candidates: list[dict], fits: list[FoldFit],
-                    metric: str) -> DataFrame:
-    """Mean, spread and rank of each candidate's fold scores (one row per candidate).
-
-    The fold scores are one number per fit, so this table is bounded by the
-    grid size times the fold count.
+    return inputs.materialize(run_fits(table.df, rows, len(candidates) * CV_FOLDS,
+                                       "candidate int, fold int, score double, best_round double", fit))
+
+
+def rank_candidates(scores: DataFrame, candidates: list[dict], metric: str) -> DataFrame:
+    """Mean, spread and rank of each candidate's fold scores; ties go to the lower candidate.
+
+    The table is bounded by the size of the grid.
     """
-    scores = spark.createDataFrame(fold_scores(candidates, fits),
-                                   "candidate int, fold int, score double, best_round double")
-    params = spark.createDataFrame(
-        [(i, int(c["max_depth"]), float(c["learning_rate"]), float(c["subsample"]),
-          float(c["min_child_weight"]), float(c["reg_lambda"]))
+    params = scores.sparkSession.createDataFrame(
+        [(i, int(c["max_depth"]), *(float(c[k]) for k in list(BOOSTED_TREES_GRID)[1:]))
          for i, c in enumerate(candidates)],
         "candidate int, max_depth int, learning_rate double, subsample double, "
         "min_child_weight double, reg_lambda double")
     agg = scores.groupBy("candidate").agg(
         F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("std_score"),
         F.min("score").alias("min_score"), F.max("score").alias("max_score"),
-        F.count(F.lit(1)).cast("int").alias("folds"),
-        F.avg("best_round").alias("mean_best_round"))
-    order = Window.orderBy(F.desc("mean_score"), F.asc("candidate"))
+        F.count(F.lit(1)).cast("int").alias("folds"), F.avg("best_round").alias("mean_best_round"))
+    order = Window.orderBy(F.desc(F.round("mean_score", 12)), F.asc("candidate"))
     return agg.join(params, on="candidate").select(
-        F.row_number().over(order).alias("rank"), "candidate", "max_depth", "learning_rate",
-        "subsample", "min_child_weight", "reg_lambda", F.lit(metric).alias("metric"),
-        "mean_score", "std_score", "min_score", "max_score", "folds", "mean_best_round")
+        F.row_number().over(order).alias("rank"), "candidate", *BOOSTED_TREES_GRID,
+        F.lit(metric).alias("metric"), "mean_score", "std_score", "min_score", "max_score", "folds",
+        "mean_best_round")
 
 
 def boosted_trees_cv_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boosted-tree grid candidate ranked by five-fold mean F2 on provider rows."""
-    table = inputs.provider_model_table(spark, data_dir)
-    candidates, fits = boosted_cv_fits(table, beta=2.0)
-    return rank_candidates(spark, candidates, fits, "f2")
+    scores = boosted_cv_scores(inputs.provider_model_table(spark, data_dir))
+    return rank_candidates(scores, parameter_grid(BOOSTED_TREES_GRID), "f2")
 
 
 def boosted_trees_experiment(table: ModelTable, beta: float = 2.0, grid: dict | None = None,
                              seed: int = inputs.SEED) -> DataFrame:
     """Tune by five-fold mean F-beta, refit the winner on training rows keeping
-    the round prefix with the best validation AUC, take the best validation
-    F-beta grid threshold and score the test rows once."""
-    spark = table.df.sparkSession
-    sizes = report.split_sizes(table.df)
-    candidates, fits = boosted_cv_fits(table, beta, grid, seed=seed)
-    chosen = mllib_settings(candidates[best_candidate(candidates, fits)])
-    train = table.part("train").cache()
-    validation = table.part("validation").select("label", *table.features).cache()
-    trees, _, _ = boosted_trees.fit_with_early_stopping(
-        train, validation, table.features, max_rounds=REFIT_ROUNDS, patience=REFIT_PATIENCE,
-        cache_validation=False, seed=seed, **_fit_params(chosen))
-    threshold, _ = best_grid_f(
-        boosted_trees.score_with(validation, table.features, trees, ["label"]), beta)
-    test = boosted_trees.score_with(table.part("test"), table.features, trees, ["label"])
-    summary = report.test_summary(test, threshold)
-    train.unpersist(), validation.unpersist()
-    return report.supervised_report(spark, "boosted_trees", sizes, threshold, summary)
+    the rounds with the best validation AUC, take the best validation F-beta grid
+    threshold and score the test rows once."""
+    candidates = parameter_grid(grid or BOOSTED_TREES_GRID)
+    ranked = rank_candidates(boosted_cv_scores(table, beta, grid, seed=seed), candidates, "f")
+    chosen = candidates[ranked.where("rank = 1").first().candidate]
+    trees = fit_trees(table.df, table.features, BoostSettings(**chosen), REFIT_ROUNDS, REFIT_PATIENCE, seed)
+    threshold, _ = best_grid_f(score_with(table.part("validation"), table.features, trees, ["label"]), beta)
+    test = score_with(table.part("test"), table.features, trees, ["label"])
+    return report.supervised_report(table.df.sparkSession, "boosted_trees", report.split_sizes(table.df),
+                                    threshold, report.test_summary(test, threshold))
 
 
 def provider_boosted_trees_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on provider features: tuned by five-fold F2, refit for up to
     1000 rounds with patience 50 on validation AUC, reported on test rows."""
     return boosted_trees_experiment(inputs.provider_model_table(spark, data_dir), beta=2.0)
+
+
+def provider_boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider fraud model as a table with one row per tree node, for audit and for
+    scoring elsewhere; it replaces the model saved before.
+
+    A row's log-odds are ``start_margin`` plus the values of the leaves that it reaches:
+    values below ``cut`` go left, nulls as ``null_left`` says.
+    """
+    table = inputs.provider_model_table(spark, data_dir)
+    trees = fit_trees(table.df, table.features, BoostSettings(), REFIT_ROUNDS, REFIT_PATIENCE)
+    nodes = spark.createDataFrame([(t, *(tree[k][i].item() for k in NODE_FIELDS)) for t, tree in enumerate(trees)
+                                   for i in range(len(tree["node"]))], NODE_SCHEMA)
+    names = F.array(*[F.lit(n) for n in table.names])
+    inner = F.col("feature") >= 0
+    path = output_path(spark, data_dir, "provider_boosted_trees_model")
+    nodes.select("tree", "node", F.when(inner, F.get(names, F.col("feature"))).alias("feature"),
+                 *[F.when(inner, F.col(c)).alias(c) for c in ("cut", "left", "right", "null_left", "gain")],
+                 "G", "H", F.when(~inner, F.col("leaf_value")).alias("leaf_value"),
+                 F.lit(START_MARGIN).alias("start_margin")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

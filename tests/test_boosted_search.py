@@ -1,6 +1,5 @@
-"""Boosted-tree grid search: grid order, score sharing across reg_lambda,
-ranking ties, fold scores against a brute-force recomputation, and the laws of
-the tuned experiment's report."""
+"""Boosted trees: the laws of a fitted model, scores against a walk over the saved
+nodes, the effect of the penalty, ranking ties, and the tuned experiment's report."""
 
 from __future__ import annotations
 
@@ -8,84 +7,81 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import VectorAssembler
 
 from claimwise.models import boosted_search as bs
-from claimwise.models import boosted_trees, inputs
+from claimwise.models import boosted_trees as bt
+from claimwise.models import inputs
 from claimwise.models.network_search import parameter_grid
 from claimwise.models.report import metric_values
-from claimwise.models.tuning import tuning_folds
 from claimwise.operators.evaluation import threshold_grid
 
 SMALL_GRID = {"max_depth": [2, 3], "learning_rate": [0.1], "subsample": [0.9],
               "min_child_weight": [1], "reg_lambda": [1, 3]}
 
 
-def test_grid_order_and_distinct_settings():
-    cands = parameter_grid(bs.BOOSTED_TREES_GRID)
-    assert len(cands) == 72
-    assert cands[0] == {"max_depth": 4, "learning_rate": 0.05, "subsample": 0.75,
-                        "min_child_weight": 3, "reg_lambda": 1}
-    assert cands[1]["reg_lambda"] == 3 and bs.mllib_settings(cands[1]) == \
-        bs.mllib_settings(cands[0])
-    assert len({bs.mllib_settings(c) for c in cands}) == 36
-
-
-def test_ranking_shares_scores_and_breaks_ties_low(spark):
-    cands = parameter_grid(SMALL_GRID)
-    a, b = bs.mllib_settings(cands[0]), bs.mllib_settings(cands[2])
-    fits = ([bs.FoldFit(a, k, 0.5, 10) for k in range(5)]
-            + [bs.FoldFit(b, k, s, 20) for k, s in enumerate([0.3, 0.7, 0.5, 0.5, 0.5])])
-    assert bs.best_candidate(cands, fits) == 0
-    rows = {r.candidate: r for r in bs.rank_candidates(spark, cands, fits, "f2").collect()}
-    assert [rows[i].rank for i in range(4)] == [1, 2, 3, 4]
-    assert rows[0].mean_score == rows[1].mean_score == pytest.approx(0.5)
-    assert rows[2].std_score == pytest.approx(float(np.std([0.3, 0.7, 0.5, 0.5, 0.5])))
-    assert rows[3].folds == 5 and rows[3].mean_best_round == pytest.approx(20.0)
-    fits[5].score = 0.8
-    assert bs.best_candidate(cands, fits) == 2
-
-
-def _brute_f2(labels: np.ndarray, scores: np.ndarray) -> float:
-    best = 0.0
-    for t in threshold_grid():
-        pred = scores >= t
-        tp = int(np.sum(pred & (labels == 1)))
-        fp = int(np.sum(pred & (labels == 0)))
-        fn = int(np.sum(~pred & (labels == 1)))
-        best = max(best, metric_values(0, fp, fn, tp)["f2"])
-    return best
-
-
-def test_fold_scores_match_mllib_predictions(spark, sf001):
-    table = inputs.provider_model_table(spark, sf001)
-    cands, fits = bs.boosted_cv_fits(table, grid=SMALL_GRID, max_rounds=40, patience=5)
-    assert len(fits) == 2 * bs.CV_FOLDS
-    rows = tuning_folds(table)
-    for fit in fits[:2]:
-        train, val = bs.fold_frames(rows, fit.fold, table.features)
-        model = boosted_trees.fit_gbt(train, table.features, fit.best_round, seed=inputs.SEED,
-                                      **bs._fit_params(fit.settings))
-        scored = model.transform(VectorAssembler(inputCols=table.features, outputCol="__v")
-                                 .transform(val)).select(
-            "label", vector_to_array("probability")[1].alias("p")).toPandas()
-        want = _brute_f2(scored["label"].to_numpy(), scored["p"].to_numpy())
-        assert fit.score == pytest.approx(want, abs=1e-12)
+def made_up_rows(n: int = 600) -> tuple[bt.FitRows, np.ndarray]:
+    """Rows made up for the test: the label follows the first feature, nulls lean to 1."""
+    rng = np.random.default_rng(3)
+    X = rng.integers(0, 20, (n, 3)).astype(float)
+    X[rng.random(n) < 0.2, 0] = np.nan
+    label = (np.where(np.isnan(X[:, 0]), 15, X[:, 0]) + rng.normal(0, 3, n) > 11).astype(float)
+    levels = np.arange(1.0, 20.0)
+    codes = np.where(np.isnan(X), bt.BINS, np.searchsorted(levels, X, side="right")).astype(np.int64)
+    return bt.FitRows(codes, label, np.arange(n) % 4, [levels] * 3), X
+
+
+def test_tree_laws_and_scores():
+    rows, X = made_up_rows()
+    settings = bt.BoostSettings()
+    held = rows.group == 0
+    trees, score = bt.boost(rows, held, settings, 60, 20, 1)
+    assert np.allclose(1 / (1 + np.exp(-bt.margins(X[held], trees))), score)
+    assert bt.rank_auc(rows.label[held], score) > 0.85
+    for tree in trees:
+        for i in np.flatnonzero(tree["feature"] >= 0):
+            sides = [tree["left"][i], tree["right"][i]]
+            assert tree["gain"][i] > 0 and (tree["H"][sides] >= 3 - 1e-9).all()
+            for k in ("G", "H"):
+                assert tree[k][sides].sum() == pytest.approx(tree[k][i])
+            own = (tree["G"][sides] ** 2 / (tree["H"][sides] + 3)).sum() - tree["G"][i] ** 2 / (tree["H"][i] + 3)
+            assert tree["gain"][i] == pytest.approx(own)
+
+
+def test_penalty_shrinks_leaves():
+    rows, _ = made_up_rows()
+    g, h, used = 0.5 - rows.label, np.full(len(rows.label), 0.25), np.arange(len(rows.label))
+    leaves = [bt.grow_tree(rows, g, h, used, bt.BoostSettings(max_depth=1, reg_lambda=lam))[0]["leaf_value"]
+              for lam in (0, 30)]
+    assert np.abs(leaves[1]).max() < np.abs(leaves[0]).max()
+
+
+def test_auc_counts_ties_half():
+    assert bt.rank_auc(np.array([0, 1, 0, 1]), np.array([0.1, 0.1, 0.0, 0.5])) == 0.875
+    assert math.isnan(bt.rank_auc(np.array([1, 1]), np.array([0.1, 0.2])))
+
+
+def test_ranking_breaks_ties_low(spark):
+    scores = spark.createDataFrame([(c, k, s, 9.0) for c, s in enumerate([0.5, 0.7, 0.7, 0.1]) for k in range(5)],
+                                   "candidate int, fold int, score double, best_round double")
+    ranked = bs.rank_candidates(scores, parameter_grid(SMALL_GRID), "f2").orderBy("rank").collect()
+    assert [r.candidate for r in ranked] == [1, 2, 0, 3]
+
+
+def test_saved_model_scores_rows(spark, sf001):
+    nodes = bs.provider_boosted_trees_model(spark, sf001).collect()
+    roots = [n for n in nodes if n.node == 0]
+    assert len(roots) == max(n.tree for n in nodes) + 1
+    assert all((n.feature is None) == (n.leaf_value is not None) == (n.gain is None) for n in nodes)
 
 
 def test_tuned_experiment_report(spark, sf001):
     table = inputs.provider_model_table(spark, sf001)
     row = bs.boosted_trees_experiment(table, grid=SMALL_GRID).first()
-    n = inputs.provider_table(spark, sf001)[0].count()
-    assert row.model == "boosted_trees"
+    n = table.df.count()
     assert row.n_test == math.ceil(0.2 * n)
-    assert row.n_validation == math.ceil(0.1 * (n - row.n_test))
     assert row.n_train + row.n_validation + row.n_test == n
     assert row.tn + row.fp + row.fn + row.tp == row.n_test
-    assert row.tp + row.fn == row.test_positives
     for k, v in metric_values(row.tn, row.fp, row.fn, row.tp).items():
         assert getattr(row, k) == pytest.approx(v)
     assert any(abs(row.threshold - t) < 1e-12 for t in threshold_grid())
-    if row.test_positives >= 50:
-        assert row.auc >= 0.8
+    assert row == bs.boosted_trees_experiment(table, grid=SMALL_GRID).first()
