@@ -16,6 +16,8 @@ BANDS, ROWS = 8, 4
 #: The share of minima that a pair must have in common to be compared in full. At a
 #: similarity of 0.8, all but 5 in 1000 pairs do.
 AGREEMENT = 0.6
+#: Members of a bucket, after its smallest, that all others are checked against.
+MORE_PIVOTS = 2
 
 
 def flips(count: int, seed: int = 1) -> list[int]:
@@ -58,7 +60,8 @@ def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
     a partner are left out; ``component`` is the smallest node of a group.
 
     First each member is checked against the smallest of its bucket, which takes as many
-    checks as members and settles groups of copies. Then only members of one bucket that
+    checks as members and settles groups of copies. MORE_PIVOTS other members follow, which
+    draws most near copies of a large group into it. Then only members of one bucket that
     are still in different groups meet, so no link is lost and a large group of copies
     never expands into all of its pairs.
     """
@@ -82,17 +85,29 @@ def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
     near = verify(shared.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
     groups = connected_components(near, "a", "b")
 
-    placed = (shared.join(groups, "node", "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("group")))
-    mixed = (placed.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
-             .where("lo < hi").select("bucket"))
-    rest = settle(placed.join(mixed, "bucket"))
+    def mixed_members(groups: DataFrame) -> DataFrame:
+        placed = (shared.join(small_side(groups), "node", "left")
+                  .select("bucket", "node", F.coalesce("component", "node").alias("group")))
+        mixed = (placed.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
+                 .where("lo < hi").select("bucket"))
+        return settle(placed.join(mixed, "bucket"))
+
+    def linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        late = settle(verify(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+        if late.isEmpty():
+            return groups
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(late)
+        return connected_components(links, "a", "b")
+
+    rest = mixed_members(groups)
+    for turn in range(MORE_PIVOTS):
+        order = F.xxhash64("node", F.lit(turn))
+        chosen = settle(rest.groupBy("bucket").agg(F.min_by("node", order).alias("b"),
+                                                   F.min_by("group", order).alias("group_b")))
+        pairs = rest.join(small_side(chosen), "bucket").where("group <> group_b").select(F.col("node").alias("a"), "b")
+        groups = linked(groups, pairs)
+        rest = mixed_members(groups)
     pairs = (rest.select("bucket", F.col("node").alias("a"), F.col("group").alias("group_a"))
              .join(rest.select("bucket", F.col("node").alias("b"), F.col("group").alias("group_b")), "bucket")
-             .where("group_a < group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-             .distinct())
-    late = settle(verify(pairs))
-    if late.isEmpty():
-        return groups
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(late)
-    return connected_components(links, "a", "b")
+             .where("group_a < group_b").select("a", "b"))
+    return linked(groups, pairs)
