@@ -55,6 +55,15 @@ def test_passages_are_found_inside_longer_texts(docs):
     assert not any(r.removed for r in found if r.doc_id == 1)
 
 
+def test_passages_after_a_recurring_phrase_are_found():
+    # A made-up form: one phrase, with the smallest hash of all, before texts that differ.
+    hashes = passage_dedup.shingle_hashes(prose(50, 400).encode())
+    hashes[[100, 120, 140]] = 0
+    assert {100, 120, 140} <= set(passage_dedup.paragraph_starts(hashes).tolist())
+    repeats = passage_dedup.paragraph_starts(passage_dedup.shingle_hashes(b"again " * 300))
+    assert len(repeats) < 30 and np.diff(repeats).max() <= 25
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))
