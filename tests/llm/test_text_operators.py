@@ -53,14 +53,28 @@ def test_passages_are_found_inside_longer_texts(docs):
     assert {r.doc_id for r in found} == {1, 2, 3, 7, 8}
     assert all(70 - 25 < r.start < 130 for r in found if r.doc_id == 7)
     assert not any(r.removed for r in found if r.doc_id == 1)
+    for doc, start in ((7, 70), (8, 90)):
+        spans = [(r.start, r.start + r.words) for r in found if r.doc_id == doc]
+        assert {i for a, b in spans for i in range(a, b)} == set(range(start, start + 60))
+
+
+def test_paragraphs_with_a_changed_word_are_found(spark):
+    rows = []
+    for i in range(20):
+        words = prose(100 + i, 60).split()
+        rows.append((i, f"{prose(200 + i, 30)}\n{' '.join(words)}"))
+        rows.append((100 + i, f"{' '.join(words[:30] + ['changed'] + words[31:])}\n{prose(300 + i, 30)}"))
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(r.doc_id, r.start, r.removed) for r in found if r.words == 60}
+    assert whole == {(i, 30, False) for i in range(20)} | {(100 + i, 0, True) for i in range(20)}
 
 
 def test_passages_after_a_recurring_phrase_are_found():
     # A made-up form: one phrase, with the smallest hash of all, before texts that differ.
-    hashes = passage_dedup.shingle_hashes(prose(50, 400).encode())
+    hashes = passage_dedup.shingle_hashes(passage_dedup.word_hashes(prose(50, 400).encode())[0])
     hashes[[100, 120, 140]] = 0
     assert {100, 120, 140} <= set(passage_dedup.paragraph_starts(hashes).tolist())
-    repeats = passage_dedup.paragraph_starts(passage_dedup.shingle_hashes(b"again " * 300))
+    repeats = passage_dedup.paragraph_starts(passage_dedup.shingle_hashes(np.zeros(300, dtype=np.uint64)))
     assert len(repeats) < 30 and np.diff(repeats).max() <= 25
 
 
