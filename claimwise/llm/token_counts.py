@@ -30,7 +30,12 @@ class UnigramTrie:
 
     def __init__(self, pieces: dict[bytes, float], nodes: int = TRIE_NODES):
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        # The lengths of pieces by their last two bytes: few places can start a piece that ends here.
+        ends: dict[bytes, set[int]] = {}
+        for piece in pieces:
+            if len(piece) > 1:
+                ends.setdefault(piece[-2:], {1}).add(len(piece))
+        self.lengths = {end: sorted(found) for end, found in ends.items()}
         # A byte that no piece covers is a token of its own, less likely than any piece.
         self.unknown = min(pieces.values(), default=0.0) - 10
         self.nodes = nodes
@@ -47,7 +52,7 @@ class UnigramTrie:
             return known
         if len(self.best) >= self.nodes:
             self.clear()
-        child, best, pieces = self.child, self.best, self.pieces
+        child, best, pieces, lengths = self.child, self.best, self.pieces, self.lengths
         node, path = 0, [best[0]]
         for end in range(1, len(token) + 1):
             edge = node << 8 | token[end - 1]
@@ -55,10 +60,12 @@ class UnigramTrie:
             if node is None:
                 score, tokens = path[end - 1]
                 top = (score + self.unknown, tokens - 1)
-                for start in range(max(0, end - self.longest), end):
-                    piece = pieces.get(token[start:end])
+                for length in lengths.get(token[max(0, end - 2):end], (1,)):
+                    if length > end:
+                        break
+                    piece = pieces.get(token[end - length:end])
                     if piece is not None:
-                        score, tokens = path[start]
+                        score, tokens = path[end - length]
                         top = max(top, (score + piece, tokens - 1))
                 node = child[edge] = len(best)
                 best.append(top)
@@ -67,17 +74,16 @@ class UnigramTrie:
         return self.counts[token]
 
 
-def ranked_vocabulary(path: str, longest: int = 16) -> dict[bytes, float]:
+def ranked_vocabulary(path: str) -> dict[bytes, float]:
     """Pieces of a rank file with log probabilities by Zipf's law.
 
     The file lists byte pieces, base64-coded, with ranks that follow their frequency;
-    rank r gets a probability in proportion to 1 / (r + 1). Pieces of over ``longest``
-    bytes are left out.
+    rank r gets a probability in proportion to 1 / (r + 1).
     """
     with open(path, "rb") as f:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
     total = math.log(sum(1 / (r + 1) for r in ranks.values()))
-    return {p: -math.log(r + 1) - total for p, r in ranks.items() if len(p) <= longest}
+    return {p: -math.log(r + 1) - total for p, r in ranks.items()}
 
 
 def count_tokens(docs: DataFrame, pieces: dict[bytes, float], keep: list[str],

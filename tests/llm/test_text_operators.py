@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 
 import numpy as np
@@ -190,6 +191,15 @@ def test_token_counts_match_a_full_search():
         assert trie.count(word) == -brute(word)[1]
 
 
+def test_long_pieces_count_as_one_token(tmp_path):
+    pieces = [*(bytes([b]) for b in range(256)), " responsibilities".encode(), " результат".encode()]
+    path = tmp_path / "ranks"
+    path.write_bytes(b"".join(base64.b64encode(p) + b" %d\n" % rank for rank, p in enumerate(pieces)))
+    trie = token_counts.UnigramTrie(token_counts.ranked_vocabulary(str(path)))
+    assert [trie.count(p) for p in pieces[-2:]] == [1, 1]
+    assert trie.count(" результаты".encode()) == 3
+
+
 def test_quality_separates_held_out_documents(spark):
     good = [(i, prose(i, 60), 1) for i in range(0, 400, 2)]
     bad = [(i, " ".join([WORDS[i % 60] + "###"] * 60), 0) for i in range(1, 400, 2)]
