@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm.common import read_table
+from claimwise.llm.common import read_table, settle
 from claimwise.llm.decontamination import benchmark_contamination
-from claimwise.llm.line_dedup import drop_repeated_lines
+from claimwise.llm.line_dedup import document_key, drop_repeated_lines
 from claimwise.llm.packing import default_tokenizer, packed_pieces
 from claimwise.llm.quality import THRESHOLD, fit_quality, is_held_out, score_quality
 from claimwise.llm.simhash import near_duplicates
@@ -34,15 +34,28 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    One without an id is kept if no document of its group has an id. Rows that repeat
+    both id and text are one document, of which one row is kept.
+    """
+    keyed = docs.withColumn("__key", document_key("doc_id", "text"))
+    groups = near_duplicates(keyed, doc_id="__key").select(F.col("doc_id").alias("__key"), "component_id").distinct()
+    rows = keyed.groupBy("__key").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "__key", "copies")
+    kept = settle(rows.join(groups, "__key").groupBy("component_id").agg(F.min(order).alias("kept")).select("kept.*"))
+    single = keyed.join(kept.where("copies = 1"), "__key", "left_semi")
+    repeated = keyed.join(kept.where("copies > 1"), "__key", "left_semi").dropDuplicates(["__key"])
+    return single.unionAll(repeated).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = benchmark_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Documents that hold no passage of the benchmark, whether or not they have an id."""
+    keyed = docs.withColumn("__key", document_key("doc_id", "text"))
+    found = benchmark_contamination(keyed.select(F.col("__key").alias("doc_id"), "text"),
+                                    read_table(spark, sf_dir, "benchmark"))
+    dropped = found.where("contaminated").select(F.col("doc_id").alias("__key"))
+    return keyed.join(dropped, "__key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from claimwise.llm import (decontamination, license_scan, line_dedup, nearest, packing, passage_dedup,
                            quality, sharding, simhash, token_counts)
 from claimwise.llm.license_texts import LICENSES
@@ -209,3 +210,16 @@ def test_quality_separates_held_out_documents(spark):
     assert sum((r.score >= quality.THRESHOLD) == (r.quality == 1) for r in scored) > 0.95 * len(scored)
     empty = quality.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality").limit(0))
     assert {r.score for r in quality.score_quality(table, empty, ["doc_id"]).collect()} == {0.5}
+
+
+def test_documents_without_or_with_repeated_ids_stay_once(spark, tmp_path):
+    clean, copied, leaked = prose(20, 80), prose(21, 80), prose(22, 80)
+    rows = [(None, clean), (None, copied), (5, copied), (6, copied), (7, prose(23, 80)), (7, prose(23, 80)),
+            (8, prose(24, 80)), (8, prose(25, 80)), (None, leaked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        {(None, clean), (5, copied), *rows[5:]}, key=str)
+    spark.createDataFrame([("a", leaked)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_benchmark_text(spark, kept, str(tmp_path)).collect()
+    assert len(left) == 5 and leaked not in {r.text for r in left}
