@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm.common import read_table
-from claimwise.llm.license_texts import LICENSES
+from claimwise.llm.license_texts import known_texts
 
 # Spellings that mean the same in a licence, without case and punctuation, and the one that is kept.
 EQUIVALENT = {"licence": "license", "licenced": "licensed", "sub license": "sublicense",
@@ -14,18 +14,23 @@ EQUIVALENT = {"licence": "license", "licenced": "licensed", "sub license": "subl
               "copyright owner": "copyright holder", "copyright owners": "copyright holders",
               "https": "http", "v 2 0": "version 2 0", "v2 0": "version 2 0", "v3": "version 3"}
 
+# Lines that name an owner or a year. Licences themselves go on after "copyright" with one of the words listed.
+OWNER_LINE = (r"^(copyright (c|©)|©|(copyright |c )+([0-9]{4}|yyyy|year)|all rights reserved)( |$)|^copyright (?!("
+              r"notices?|holders?|owners?|ownership|licenses?|laws?|statements?|patents?|permission|interest|disclaimer|"
+              r"treaty|doctrines|line|resulting|and|or|of|on|in|to|is|are|if|as|also|like|those|the software|the library)( |$))")
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text without case, punctuation and differences of spacing and spelling.
 
-    Copyright lines are blank: they name the owner, not the licence.
+    Lines that name the owner are blank, as they don't tell the licence.
     """
     plain = F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     spaced = F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for spelling, kept in EQUIVALENT.items():
         spaced = F.replace(spaced, F.lit(f" {spelling} "), F.lit(f" {kept} "))
     return F.transform(F.split(spaced, "\n"), lambda line: F.when(
-        ~F.trim(line).rlike(r"^(copyright|c|©|all rights reserved)( |$)"), F.trim(line)).otherwise(""))
+        ~F.trim(line).rlike(OWNER_LINE), F.trim(line)).otherwise(""))
 
 
 def whole(lines: Column) -> Column:
@@ -33,9 +38,9 @@ def whole(lines: Column) -> Column:
 
 
 def license_digests(spark: SparkSession) -> DataFrame:
-    """The known licences, as ``license`` and ``digest``; the table has a row for each text."""
-    texts = spark.createDataFrame(LICENSES, "license string, text string")
-    return texts.select("license", F.sha2(whole(canonical_lines(F.col("text"))), 256).alias("digest"))
+    """The known licences, as ``license`` and ``digest``; the table has a row for each different text."""
+    texts = spark.createDataFrame(known_texts(), "license string, text string")
+    return texts.select("license", F.sha2(whole(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,7 +57,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
              .select("doc_id", F.posexplode(parts).alias("place", "body")).where("body <> ''")
              .select("doc_id", F.when(F.col("place") > 0, F.col("place") - 1).alias("line"),
                      F.sha2("body", 256).alias("digest")))
-    # A handful of licence texts from this package, whatever the size of the corpus.
+    # Some hundred digests of texts from this package, whatever the size of the corpus.
     return units.join(F.broadcast(license_digests(docs.sparkSession)), "digest").select("doc_id", "line", "license")
 
 

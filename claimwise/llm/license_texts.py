@@ -1,5 +1,10 @@
 """Licence texts and one-line notices that scans look up, with their SPDX names."""
 
+from __future__ import annotations
+
+import re
+from importlib import resources
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -64,3 +69,36 @@ LICENSES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
+
+#: Lines that often stand above a licence text and belong to it.
+TITLES = {
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "The BSD 2-Clause License",
+                     'BSD 2-Clause "Simplified" License', "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "The BSD 3-Clause License",
+                     'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+}
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """All (SPDX name, text) pairs: LICENSES, the files in ``licenses``, and their usual variants.
+
+    Short texts may have one of their TITLES above them. Long ones may lack their title, and
+    what follows their terms, such as advice on how to apply them.
+    """
+    found = list(LICENSES)
+    for file in sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8").strip()
+        ends = [text]
+        if TERMS_END in text:
+            terms = text[:text.index(TERMS_END)]
+            ends += [terms, terms + TERMS_END]
+        found += [(name, end) for end in ends]
+        if name not in TITLES:
+            found += [(name, re.split(r"\n\s*\n", end, maxsplit=1)[1]) for end in ends]
+    found += [(name, f"{title}\n\n{text}") for name, text in list(found) if "\n" in text
+              for title in TITLES.get(name, [])]
+    return list(dict.fromkeys(found))

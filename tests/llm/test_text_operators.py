@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from claimwise.llm import (decontamination, license_scan, line_dedup, nearest, packing, passage_dedup,
                            quality, sharding, simhash, token_counts)
-from claimwise.llm.license_texts import LICENSES
+from claimwise.llm.license_texts import LICENSES, known_texts
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "iro", "ould", "ut", "ése")]
 
@@ -108,6 +108,20 @@ def test_licences_match_whatever_their_spelling(spark):
     assert (1, None, "MIT") in {tuple(r) for r in found}
 
 
+def test_full_licences_match_whatever_their_wrapping_and_title(spark):
+    texts = dict(known_texts())
+    full = {name: max((t for n, t in known_texts() if n == name), key=len)
+            for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")}
+    isc = next(t for n, t in LICENSES if n == "ISC")
+    wrapped = isc.replace("\n", " ").replace("copyright notice", "\ncopyright notice")
+    bsd = next(t for n, t in LICENSES if n == "BSD-3-Clause")
+    owner = "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n"
+    rows = [*full.items(), ("ISC", "ISC License\n\nCopyright 2020 Somebody\n\n" + wrapped),
+            ("BSD-3-Clause", "BSD 3-Clause License\n\n" + owner + bsd), ("Apache-2.0", texts["Apache-2.0"])]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert sorted(r.license for r in found.where("line IS NULL").collect()) == sorted(name for name, _ in rows)
+
+
 def test_shards_follow_jump_hashing(docs):
     def jump(key: int, shards: int) -> int:
         key, now, then = key % 2 ** 64, -1, 0
