@@ -1,9 +1,10 @@
 """Phrases of two and three words that occur together far more often than their parts suggest.
 
 The texts are read once and stored as word numbers. Phrases that may be frequent are found
-level by level: all parts of a frequent phrase are frequent, and so is the bucket that its
-hash falls into. Double-array tries of these candidates then go to every task, which moves
-all text positions through a trie at once and counts the states that end a phrase.
+level by level, as all parts of a frequent phrase are frequent: counts of hashed phrases set
+bits in a table of fixed size, which may let others pass but loses no frequent one.
+Double-array tries of these candidates then go to every task, which moves all text positions
+through a trie at once and counts the states that end a phrase.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ COVERED_PERCENT = 50
 TOP = 2000
 #: Text bytes of one language that are numbered and stored together.
 BLOCK_BYTES = 8 << 20
-#: Buckets that phrases are hashed into. A task holds one bit for each: 16 MB.
-BUCKET_BITS = 27
+#: Tables of frequent phrases have 2 ** FILTER_BITS bits: 8 MB.
+FILTER_BITS = 26
 #: Candidates in one trie; more of them take several passes over the stored words.
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 500_000
 
 # Lower-cases A-Z, turns tabs into spaces and everything that ends a piece into a full stop.
 PIECE_TABLE = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b
@@ -43,17 +44,18 @@ PIECE_TABLE = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b +
 # ---------------------------------------------------------------- stored words
 
 def numbered(lang: str, texts: list[bytes]) -> dict:
-    """One stored row: the words of some texts as 64-bit hashes, and each word's count.
+    """One stored row: some texts as numbers of their words, and each word's hash and count.
 
-    Zeros stand between pieces, so that no phrase reaches over them.
+    Word i of the row has number i + 1. Zeros stand between pieces, so that no phrase
+    reaches over them.
     """
     words = b".".join(texts).translate(PIECE_TABLE).replace(b".", b" . ").split()
     number: dict[bytes, int] = defaultdict(count().__next__)
     number[b"."]
     ids = np.fromiter(map(number.__getitem__, words), dtype=np.int32, count=len(words))
-    hashes = np.array([xxhash.xxh64_intdigest(w) or 1 for w in number], dtype=np.uint64).view(np.int64)
-    hashes[0] = 0
-    return {"lang": lang, "words": hashes[ids].tobytes(), "word": list(number)[1:], "id": hashes[1:],
+    different = list(number)[1:]
+    hashes = np.array([xxhash.xxh64_intdigest(w) or 1 for w in different], dtype=np.uint64)
+    return {"lang": lang, "words": ids.tobytes(), "word": different, "id": hashes.view(np.int64),
             "n": np.bincount(ids, minlength=len(number))[1:]}
 
 
@@ -78,62 +80,68 @@ def store_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
             yield pa.RecordBatch.from_pylist([numbered(name, texts)], schema=out)
 
     path = scratch_path(docs.sparkSession, "phrase-words")
-    source.mapInArrow(rows, schema).write.parquet(path)
+    source.mapInArrow(rows, schema).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def map_words(stored: DataFrame, schema: str,
               kernel: Callable[[str, np.ndarray], list[np.ndarray]]) -> DataFrame:
-    """Run ``kernel(lang, words)`` on every stored row; it returns one array per column after ``lang``."""
+    """Run ``kernel(lang, words)`` on the word hashes of every stored row (0 between pieces).
+
+    It returns one array for each column after ``lang``.
+    """
     out = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-                columns = kernel(lang, np.frombuffer(words.as_buffer(), dtype=np.int64))
+            for lang, words, ids in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                hashes = np.concatenate([[0], ids.values.to_numpy()])
+                columns = kernel(lang, hashes[np.frombuffer(words.as_buffer(), dtype=np.int32)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(columns[0]), type=pa.string()), *map(pa.array, columns)], schema=out)
 
-    return stored.select("lang", "words").mapInArrow(run, schema)
+    return stored.select("lang", "words", "id").mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------- candidates
 
-def phrase_buckets(lang: str, words: np.ndarray, length: int) -> np.ndarray:
-    """The bucket of the phrase of ``length`` words that starts at each place."""
-    key = np.full(len(words) - length + 1, xxhash.xxh64_intdigest(lang), dtype=np.uint64)
+def phrase_keys(lang: str, words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the phrase of ``length`` words that starts at each place."""
+    key = np.full(max(0, len(words) - length + 1), xxhash.xxh64_intdigest(lang), dtype=np.uint64)
     for i in range(length):
         key = (key ^ words[i:i + len(key)].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(32)
-    return (key >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return key.view(np.int64)
 
 
-def in_buckets(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    return (bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).astype(bool)
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set."""
+    at = keys & (1 << FILTER_BITS) - 1
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def possible_places(lang: str, words: np.ndarray, length: int, frequent: dict[int, np.ndarray]) -> np.ndarray:
-    """Where phrases of ``length`` words start whose parts all fall into frequent buckets."""
-    if len(words) < length:
-        return np.zeros(0, dtype=np.int64)
+def possible_places(lang: str, words: np.ndarray, length: int, parts: np.ndarray | None) -> np.ndarray:
+    """Where phrases of ``length`` words start whose parts, one word shorter, are marked in ``parts``."""
     if length == 1:
         return np.flatnonzero(words)
-    part = np.zeros(len(words) - length + 2, dtype=bool)
-    places = possible_places(lang, words, length - 1, frequent)
-    part[places[in_buckets(frequent[length - 1], phrase_buckets(lang, words, length - 1)[places])]] = True
-    return np.flatnonzero(part[:-1] & part[1:])
+    inside = words[:len(words) - length + 2] != 0
+    for i in range(1, length - 1):
+        inside = inside & (words[i:i + len(inside)] != 0)
+    inside[inside] = marked(parts, phrase_keys(lang, words, length - 1)[inside])
+    return np.flatnonzero(inside[:-1] & inside[1:])
 
 
-def frequent_buckets(counts: DataFrame) -> np.ndarray:
-    """One bit for each bucket, set if it holds MIN_COUNT occurrences or more.
+def frequent_keys(counts: DataFrame) -> np.ndarray:
+    """A table with the bits of all keys that occur MIN_COUNT times or more.
 
-    ``counts`` has ``bucket`` and ``n``. Spark sums them and packs the bits, so the driver
-    gets 2 ** BUCKET_BITS bits at most, whatever the corpus.
+    ``counts`` has ``key`` and ``n``. Spark sums them and packs the bits, so the driver gets
+    2 ** FILTER_BITS bits at most, whatever the corpus.
     """
-    bits = np.zeros(1 << BUCKET_BITS - 3, dtype=np.uint8)
-    packed = (counts.groupBy("bucket").agg(F.sum("n").alias("n")).where(f"n >= {MIN_COUNT}")
-              .groupBy(F.expr("bucket DIV 32768").alias("part"))
-              .agg(F.bitmap_construct_agg(F.expr("bucket % 32768")).alias("bits")))
+    bits = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
+    at = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    packed = (counts.groupBy("key").agg(F.sum("n").alias("n")).where(f"n >= {MIN_COUNT}")
+              .select(at.alias("at")).groupBy(F.expr("at DIV 32768").alias("part"))
+              .agg(F.bitmap_construct_agg(F.expr("at % 32768")).alias("bits")))
     for row in packed.collect():
         bits[row["part"] * 4096:][:4096] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bits
@@ -142,35 +150,32 @@ def frequent_buckets(counts: DataFrame) -> np.ndarray:
 def candidate_phrases(stored: DataFrame) -> DataFrame:
     """Phrases that may occur MIN_COUNT times: ``lang`` and the word hashes w1, w2, w3 (0: none).
 
-    Every phrase that does is among them, as its bucket and those of its parts hold at least
-    as many occurrences.
+    Every phrase that does is among them, as its own bit and those of its parts are set.
     """
     context = stored.sparkSession.sparkContext
-    frequent: dict[int, np.ndarray] = {}
+    tables = [context.broadcast(None)]
     for length in range(1, MAX_WORDS + 1):
-        known = context.broadcast(dict(frequent))
+        def tally(lang: str, words: np.ndarray, length=length, parts=tables[-1]) -> list[np.ndarray]:
+            places = possible_places(lang, words, length, parts.value)
+            return list(np.unique(phrase_keys(lang, words, length)[places], return_counts=True))
 
-        def tally(lang: str, words: np.ndarray, length=length, known=known) -> list[np.ndarray]:
-            places = possible_places(lang, words, length, known.value)
-            return list(np.unique(phrase_buckets(lang, words, length)[places], return_counts=True)
-                        if len(places) else np.zeros((2, 0), dtype=np.int64))
-
-        frequent[length] = frequent_buckets(map_words(stored, "lang string, bucket long, n long", tally))
-    known = context.broadcast(frequent)
+        tables.append(context.broadcast(frequent_keys(map_words(stored, "lang string, key long, n long", tally))))
 
     def phrases(lang: str, words: np.ndarray) -> list[np.ndarray]:
         found = []
         for length in range(2, MAX_WORDS + 1):
-            places = possible_places(lang, words, length, known.value)
-            if len(places):
-                places = places[in_buckets(known.value[length], phrase_buckets(lang, words, length)[places])]
+            places = possible_places(lang, words, length, tables[length - 1].value)
+            places = places[marked(tables[length].value, phrase_keys(lang, words, length)[places])]
             rows = np.zeros((len(places), MAX_WORDS), dtype=np.int64)
             for i in range(length):
                 rows[:, i] = words[places + i]
             found.append(rows)
         return list(np.unique(np.concatenate(found), axis=0).T)
 
-    return settle(map_words(stored, "lang string, w1 long, w2 long, w3 long", phrases).distinct())
+    candidates = settle(map_words(stored, "lang string, w1 long, w2 long, w3 long", phrases).distinct())
+    for table in tables:
+        table.unpersist()
+    return candidates
 
 
 # ---------------------------------------------------------------- tries
@@ -181,73 +186,66 @@ class PhraseTrie:
     Word number s leads from state t to state ``base[t] + s`` if ``check`` there says t.
     """
 
-    def __init__(self, langs: np.ndarray, phrases: np.ndarray):
-        self.langs = {name: i + 1 for i, name in enumerate(np.unique(langs))}
+    def __init__(self, langs: list[str], lang_of: np.ndarray, phrases: np.ndarray):
+        """``phrases`` has a row of word hashes (0: none) for each phrase, ``lang_of`` its language's index."""
+        self.langs = {name: i for i, name in enumerate(langs)}
         self.words = np.unique(phrases[phrases != 0])
-        self.phrases, self.lang_of = phrases, langs
-        numbers = np.where(phrases != 0, np.searchsorted(self.words, phrases) + 1, 0)
-        first = np.array([self.langs[name] for name in langs], dtype=np.int64)
-        self.width = max(len(self.words), len(self.langs)) + 1
-        self.base = np.zeros(2 * self.width, dtype=np.int64)
-        self.check = np.full(2 * self.width, -1, dtype=np.int64)
+        self.phrases, self.lang_of = phrases, lang_of.astype(np.int32)
+        self.width = max(len(self.words), len(langs)) + 1
+        self.base = np.zeros(3 * self.width, dtype=np.int32)
+        self.check = np.full(3 * self.width, -1, dtype=np.int32)
         self.check[0] = 0
         self.end = np.zeros(len(phrases), dtype=np.int64)
-        for step in (first, *numbers.T):
-            self.grow(step)
+        self.add_level(lang_of.astype(np.int64) + 1)
+        for column in phrases.T:
+            self.add_level(np.where(column != 0, np.searchsorted(self.words, column) + 1, 0))
+
+    def add_level(self, step: np.ndarray) -> None:
+        """Add a transition from each phrase's state by its next word (0: the phrase has ended).
 
-    def grow(self, step: np.ndarray) -> None:
-        """Add one level: a transition from each phrase's state by its next word."""
+        States with about equally many successors try random places at once; those whose
+        slots are all free, and claimed by no other, stay. The fullest states go first.
+        """
         on = np.flatnonzero(step)
         edges, which = np.unique(self.end[on] * self.width + step[on], return_inverse=True)
         parents, numbers = np.divmod(edges, self.width)
         starts = np.flatnonzero(np.diff(parents, prepend=-1))
         sizes = np.diff(starts, append=len(parents))
-        room = len(edges) + self.width
-        self.base = np.concatenate([self.base, np.zeros(room, dtype=np.int64)])
-        self.check = np.concatenate([self.check, np.full(room, -1, dtype=np.int64)])
-        # States with many successors first: the last ones, with a single one, fit anywhere.
-        free = self.width
-        for i in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
-            children = numbers[starts[i]:starts[i] + sizes[i]]
-            base, free = self.place(children, free)
-            self.base[parents[starts[i]]] = base
-            self.check[base + children] = parents[starts[i]]
-        single = starts[sizes == 1]
-        slots = np.flatnonzero(self.check[self.width:] < 0)[:len(single)] + self.width
-        if len(slots) < len(single):
-            more = np.arange(len(single) - len(slots)) + len(self.check)
-            self.extend(len(more))
-            slots = np.concatenate([slots, more])
-        self.base[parents[single]] = slots - numbers[single]
-        self.check[slots] = parents[single]
-        self.end[on] = (self.base[parents] + numbers)[which]
+        self.extend(2 * len(edges))
+        target = np.zeros(len(edges), dtype=np.int64)
+        random = np.random.default_rng(len(edges))
+        left = np.argsort(-sizes, kind="stable")
+        while len(left):
+            trying = left[:np.count_nonzero(2 * sizes[left] > sizes[left].max())]
+            lengths = sizes[trying]
+            begins = np.cumsum(lengths) - lengths
+            edge = np.arange(lengths.sum()) + np.repeat(starts[trying] - begins, lengths)
+            base = random.integers(1, len(self.check) - self.width, len(trying))
+            slot = np.repeat(base, lengths) + numbers[edge]
+            claim = np.repeat(np.arange(len(trying)), lengths)
+            free = self.check[slot] < 0
+            owner = np.full(len(self.check), -1, dtype=np.int32)
+            owner[slot] = claim
+            fits = np.logical_and.reduceat(free & (owner[slot] == claim), begins)
+            kept = fits[claim]
+            self.base[parents[starts[trying[fits]]]] = base[fits]
+            self.check[slot[kept]] = parents[edge[kept]]
+            target[edge[kept]] = slot[kept]
+            left = np.concatenate([trying[~fits], left[len(trying):]])
+            if 10 * np.count_nonzero(fits) < len(trying):
+                self.extend(len(self.check) // 4 + self.width)
+        self.end[on] = target[which]
 
     def extend(self, room: int) -> None:
-        self.base = np.concatenate([self.base, np.zeros(room, dtype=np.int64)])
-        self.check = np.concatenate([self.check, np.full(room, -1, dtype=np.int64)])
-
-    def place(self, children: np.ndarray, free: int) -> tuple[int, int]:
-        """The first base from ``free`` on at which all children find empty slots.
-
-        Returns it with the place to search from next, which moves on where slots are scarce.
-        """
-        at, tried = free, 0
-        while True:
-            if at + 64 + self.width >= len(self.check):
-                self.extend(len(self.check) // 2 + 64)
-            empty = at + np.flatnonzero(self.check[at:at + 64] < 0)
-            bases = empty - children[0]
-            fits = np.flatnonzero((self.check[bases[:, None] + children] < 0).all(axis=1))
-            if len(fits):
-                return int(bases[fits[0]]), at if tried > 16 else free
-            at, tried = at + 64, tried + 1
+        self.base = np.concatenate([self.base, np.zeros(room, dtype=np.int32)])
+        self.check = np.concatenate([self.check, np.full(room, -1, dtype=np.int32)])
 
     def count(self, lang: str, words: np.ndarray) -> np.ndarray:
         """How often each state is reached, from all places of a text at once."""
         number = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         number = np.where(self.words[number] == words, number + 1, 0)
         at = np.flatnonzero(number)
-        state = np.full(len(at), self.base[0] + self.langs[lang])
+        state = np.full(len(at), self.base[0] + self.langs[lang] + 1)
         reached = []
         for _ in range(MAX_WORDS):
             target = self.base[state] + number[at]
@@ -268,14 +266,15 @@ def count_phrases(stored: DataFrame, candidates: DataFrame) -> DataFrame:
         rows = candidates.where(F.pmod(F.xxhash64("lang", "w1", "w2", "w3"), F.lit(passes)) == i).toArrow()
         if not rows.num_rows:
             continue
-        trie = context.broadcast(PhraseTrie(rows["lang"].to_numpy(), np.stack(
+        langs = rows["lang"].combine_chunks().dictionary_encode()
+        trie = context.broadcast(PhraseTrie(langs.dictionary.to_pylist(), langs.indices.to_numpy(), np.stack(
             [rows[w].to_numpy() for w in ("w1", "w2", "w3")], axis=1)))
 
         def occurrences(lang: str, words: np.ndarray, trie=trie) -> list[np.ndarray]:
             t = trie.value
             if lang not in t.langs:
                 return [np.zeros(0, dtype=np.int64)] * 4
-            n = np.where(t.lang_of == lang, t.count(lang, words)[t.end], 0)
+            n = np.where(t.lang_of == t.langs[lang], t.count(lang, words)[t.end], 0)
             return [*t.phrases[n > 0].T, n[n > 0]]
 
         found = map_words(stored, "lang string, w1 long, w2 long, w3 long, f long", occurrences)

@@ -168,7 +168,7 @@ def test_trie_counts_by_word_numbers():
     rng = np.random.default_rng(2)
     words = rng.integers(0, 30, 5000)
     phrases = np.array([(a, b, c) for a in range(1, 30) for b in range(1, 30) for c in (0, a)])
-    trie = phrase_mining.PhraseTrie(np.array(["en"] * len(phrases)), phrases)
+    trie = phrase_mining.PhraseTrie(["en"], np.zeros(len(phrases)), phrases)
     seen = Counter(zip(words, words[1:])) + Counter(zip(words, words[1:], words[2:]))
     found = trie.count("en", words)[trie.end]
     assert all(n == seen[tuple(int(w) for w in p if w)] for p, n in zip(phrases, found))
