@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,21 +86,29 @@ def vehicle_indicators(features: DataFrame) -> list[tuple[str, str, str]]:
     return [(r.source_column, r.level, r.indicator) for r in levels]
 
 
-def vehicle_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], list[str]]:
-    """(rows, feature columns, feature names) of the encoded vehicle claims."""
-    features = vehicle_feature_table(vehicle_claims(spark, data_dir))
+def vehicle_encoding(features: DataFrame) -> list[tuple[str, str | None, str]]:
+    """(source column, level, name) of every model feature; numeric ones have no level."""
     numeric = [f.name for f in features.schema.fields
                if isinstance(f.dataType, NUMERIC) and f.name not in ("PolicyNumber",
                                                                      "FraudFound_P")]
-    indicators = vehicle_indicators(features)
-    names = numeric + [name for _, _, name in indicators]
-    cols = positional(len(names))
-    exprs = [F.col(n).cast("double") for n in numeric] + [
-        F.when(F.col(src) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
-        for src, level, _ in indicators]
+    return [(n, None, n) for n in numeric] + vehicle_indicators(features)
+
+
+def encoded(source: str, level: str | None) -> Column:
+    """The value of one model feature: a number, or 1 where a category has the given level."""
+    if level is None:
+        return F.col(source).cast("double")
+    return F.when(F.col(source) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
+
+
+def vehicle_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], list[str]]:
+    """(rows, feature columns, feature names) of the encoded vehicle claims."""
+    features = vehicle_feature_table(vehicle_claims(spark, data_dir))
+    encoding = vehicle_encoding(features)
+    cols = positional(len(encoding))
     rows = features.select("PolicyNumber", F.col("FraudFound_P").cast("int").alias("label"),
-                           *[e.alias(c) for e, c in zip(exprs, cols)])
-    return materialize(rows), cols, names
+                           *[encoded(src, level).alias(c) for (src, level, _), c in zip(encoding, cols)])
+    return materialize(rows), cols, [name for _, _, name in encoding]
 
 
 def with_split(rows: DataFrame, key: str, stratified: bool = True, val_size: float = 0.1,
