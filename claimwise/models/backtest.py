@@ -74,5 +74,5 @@ def vehicle_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, by = inputs.materialize(scored), ["test_year"]
     counts = scored.groupBy("test_year", "n_train").agg(
         F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("label") == 1).alias("test_positives"))
-    return (counts.join(ev.roc_auc(scored, by), by, "left").join(ev.average_precision(scored, by), by, "left")
+    return (counts.join(ev.ranking_metrics(scored, by), by, "left")
             .select("test_year", "n_train", "n_test", "test_positives", "auc", "average_precision"))

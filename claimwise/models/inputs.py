@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from claimwise.operators import splits, transforms
 from claimwise.plans.healthcare import provider_features_frame
 from claimwise.plans.vehicle import CATEGORICAL, vehicle_claims, vehicle_feature_table
-from claimwise.session import checkpoint_root
+from claimwise.session import materialize
 
 SEED = 42
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -48,20 +48,6 @@ class ModelTable:
         return self.df.filter(F.col("split").isin(list(names)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from that copy.
-
-    Model fitting reads its input many times; a reliable checkpoint both cuts
-    the lineage (a lost executor recomputes nothing upstream) and gives every
-    later plan a plain scan to start from.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def positional(n: int) -> list[str]:
     return [f"f{i}" for i in range(n)]
 

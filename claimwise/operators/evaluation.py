@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.columns import f_beta, ratio_or_zero, safe_ratio
 from claimwise.operators.ordering import ordered_running_totals
+from claimwise.session import materialize
 
 LABEL = "label"
 SCORE = "score"
@@ -114,10 +115,30 @@ def distinct_score_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _descending_run(df: DataFrame, by: Sequence[str], num_slices: int | None) -> DataFrame:
-    return ordered_running_totals(distinct_score_counts(df, by), by, SCORE, ["pos", "neg"],
+    """Running class counts by falling score; ``df`` is read once, for the counts per score."""
+    return ordered_running_totals(materialize(distinct_score_counts(df, by)), by, SCORE, ["pos", "neg"],
                                   descending=True, num_slices=num_slices)
 
 
+def ranking_metrics(df: DataFrame, by: Sequence[str] = (), num_slices: int | None = None
+                    ) -> DataFrame:
+    """``auc`` and ``average_precision`` per group, from one pass over the ordered scores."""
+    run = _descending_run(df, by, num_slices)
+    agg = run.groupBy(*by).agg(F.sum(_ranked_pairs()).alias("__pairs"), F.sum(_weighted_precision()).alias("__s"),
+                               F.max("total_pos").alias("P"), F.max("total_neg").alias("N"))
+    return agg.select(*by, safe_ratio(F.col("__pairs"), F.col("P") * F.col("N")).alias("auc"),
+                      safe_ratio("__s", "P").alias("average_precision"))
+
+
+def _ranked_pairs() -> Column:
+    """Per distinct score, the pairs of a positive here and a negative below; ties count half."""
+    return F.col("pos") * (F.col("total_neg") - F.col("cum_neg") + F.col("neg") / 2.0)
+
+
+def _weighted_precision() -> Column:
+    return F.col("pos") * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
+
+
 def roc_auc(df: DataFrame, by: Sequence[str] = (), num_slices: int | None = None
             ) -> DataFrame:
     """Exact AUC per group: P(score_pos > score_neg) + P(tie) / 2.
@@ -126,8 +147,7 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), num_slices: int | None = None
     s and tie with the negatives at s. NULL when a class is absent.
     """
     run = _descending_run(df, by, num_slices)
-    pairs = F.col("pos") * (F.col("total_neg") - F.col("cum_neg") + F.col("neg") / 2.0)
-    agg = run.groupBy(*by).agg(F.sum(pairs).alias("__pairs"), F.max("total_pos").alias("P"),
+    agg = run.groupBy(*by).agg(F.sum(_ranked_pairs()).alias("__pairs"), F.max("total_pos").alias("P"),
                                F.max("total_neg").alias("N"))
     return agg.select(*by, safe_ratio(F.col("__pairs"), F.col("P") * F.col("N")).alias("auc"))
 
@@ -199,8 +219,7 @@ def average_precision(df: DataFrame, by: Sequence[str] = (), num_slices: int | N
                       ) -> DataFrame:
     """Step-wise area under the PR curve: sum of delta-recall x precision."""
     run = _descending_run(df, by, num_slices)
-    precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    agg = run.groupBy(*by).agg(F.sum(F.col("pos") * precision).alias("__s"),
+    agg = run.groupBy(*by).agg(F.sum(_weighted_precision()).alias("__s"),
                                F.max("total_pos").alias("P"))
     return agg.select(*by, safe_ratio("__s", "P").alias("average_precision"))
 

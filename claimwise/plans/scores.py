@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.columns import equals_flag, flag
 from claimwise.operators import evaluation as ev
+from claimwise.operators.bootstrap import resampled_metrics
 from claimwise.operators.ordering import exact_quantile
-from claimwise.session import output_path
+from claimwise.session import materialize, output_path
 from claimwise.sources.tables import read_table
 
 BY = ["model"]
@@ -144,21 +145,37 @@ def contamination_flags(spark: SparkSession, data_dir: str, model: str = "isolat
         flag(F.col("score") > F.col("quantile")).alias("flag"))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC, average precision, rows and positives per (dataset, model)."""
-    rows = vehicle_scored(spark, data_dir).select(
+def all_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(dataset, model, label, score) of all usable scores of both datasets."""
+    return vehicle_scored(spark, data_dir).select(
         F.lit("vehicle").alias("dataset"), "model", "label", "score").unionByName(
         provider_scored(spark, data_dir).select(
             F.lit("healthcare").alias("dataset"), "model", "label", "score"))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC, average precision, rows and positives per (dataset, model)."""
+    rows = materialize(all_scored(spark, data_dir))
     by = ["dataset", "model"]
     counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
                                    F.count_if(F.col("label") == 1).alias("positives"))
     return (counts.withColumn("base_rate", F.col("positives") / F.col("rows"))
-            .join(ev.roc_auc(rows, by), on=by, how="left")
-            .join(ev.average_precision(rows, by), on=by, how="left")
+            .join(ev.ranking_metrics(rows, by), on=by, how="left")
             .select(*by, "rows", "positives", "base_rate", "auc", "average_precision"))
 
 
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC, recall, precision and F2 of every scorer with bootstrap 95% confidence intervals."""
+    rows, by = materialize(all_scored(spark, data_dir)), ["dataset", "model"]
+    metrics = ["auc", "recall", "precision", "f2"]
+    exact = ev.classification_metrics(rows, FIXED_THRESHOLD, by).join(ev.roc_auc(rows, by), by, "left")
+    resampled = resampled_metrics(rows, by, FIXED_THRESHOLD)
+    bounds = resampled.unpivot(by, metrics, "metric", "value").groupBy(*by, "metric").agg(
+        F.percentile("value", F.lit(0.025)).alias("lower"), F.percentile("value", F.lit(0.975)).alias("upper"))
+    return exact.unpivot(by, metrics, "metric", "estimate").join(bounds, [*by, "metric"]).select(
+        *by, "metric", "estimate", "lower", "upper")
+
+
 def provider_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per healthcare scorer: best-F2 grid threshold, the confusion matrix and
     metrics there, and AUC."""

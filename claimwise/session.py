@@ -14,7 +14,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "claimwise.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -79,6 +79,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         "storage that every executor can reach.")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from that copy.
+
+    For input that is read many times: a reliable checkpoint both cuts the lineage
+    (a lost executor recomputes nothing upstream) and gives every later plan a
+    plain scan to start from.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
