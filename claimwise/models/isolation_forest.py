@@ -2,12 +2,10 @@
 
 Fitting:
 
-1. A bounded sample pool is drawn from the training rows by a seeded hash
-   (about ``pool_factor * trees * psi`` rows, never the whole table), so the
-   work of growing the forest does not grow with the data.
-2. Each tree takes the ``psi`` pool rows with the smallest tree-seeded hash -
-   a sample without replacement - via a window over (tree, hash) on the pool.
-3. ``groupBy("tree").applyInPandas`` grows one tree per group with NumPy:
+1. Each tree takes the ``psi`` training rows with the smallest tree-seeded hash,
+   a sample without replacement from the whole table, at every table size.
+   Only pairs of a row and a tree whose hash is small enough to matter are made.
+2. ``groupBy("tree").applyInPandas`` grows one tree per group with NumPy:
    a random non-constant feature and a uniform cut per node, depth limit
    ceil(log2 psi). Trees come back as node rows; the forest (trees x at most
    2 * psi nodes) is the only thing collected.
@@ -28,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimwise.session import materialize
+
 EULER = 0.5772156649
 NODE_SCHEMA = ("tree int, node int, feature int, cut double, left int, right int, "
                "size long, depth int")
@@ -119,25 +119,33 @@ class IsolationForestModel:
         return df.select(*keep, *feats).mapInArrow(run, out_schema)
 
 
+def tree_samples(train: DataFrame, key: str, features: list[str], trees: int, psi: int, n: int,
+                 seed: int) -> DataFrame:
+    """``tree`` and the ``psi`` rows of ``train`` with the smallest hashes of (seed, tree, key)."""
+    share = min(1.0, (2 * psi + 64) / max(n, 1))
+    numbers = F.sequence(F.lit(0), F.lit(trees - 1))
+    while True:
+        bound = F.lit(min(int((share - 0.5) * 2.0 ** 64), 2 ** 63 - 1))
+        small = F.filter(F.transform(numbers, lambda t: F.struct(
+            F.xxhash64(F.lit(seed), t, F.col(key).cast("string")).alias("h"), t.alias("tree"))),
+            lambda pick: pick["h"] <= bound)
+        picks = materialize(train.select(key, *features, F.explode(small).alias("pick"))
+                            .select("pick.tree", "pick.h", key, *features))
+        full = picks.groupBy("tree").count().where(F.col("count") >= psi).count()
+        if share == 1.0 or full == trees:
+            break
+        share = min(1.0, 2 * share)  # a tree found too few small hashes
+    order = Window.partitionBy("tree").orderBy("h", key)
+    return picks.withColumn("r", F.row_number().over(order)).where(F.col("r") <= psi).select("tree", key, *features)
+
+
 def fit_isolation_forest(train: DataFrame, key: str, features: list[str], trees: int = 200,
-                         max_samples: int = 256, seed: int = 42,
-                         pool_factor: float = 1.25) -> IsolationForestModel:
+                         max_samples: int = 256, seed: int = 42) -> IsolationForestModel:
     """Grow the forest on ``train`` (standardized features, no NULLs)."""
     n = train.count()
     psi = int(min(max_samples, n))
     limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    target = pool_factor * trees * psi
-    keep_share = min(1.0, target / max(n, 1))
-    u = (F.xxhash64(F.lit(f"{seed}:pool"), F.col(key).cast("string")).cast("double")
-         / F.lit(2.0 ** 64) + F.lit(0.5))
-    pool = train.filter(u < F.lit(keep_share)) if keep_share < 1.0 else train
-    pool = pool.select(key, *features)
-    ids = F.sequence(F.lit(0), F.lit(trees - 1))
-    picks = pool.select(key, F.explode(ids).alias("tree")).withColumn(
-        "h", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key).cast("string")))
-    ranked = picks.withColumn("r", F.row_number().over(
-        Window.partitionBy("tree").orderBy("h", key))).filter(F.col("r") <= psi)
-    samples = ranked.select("tree", key).join(pool, on=key, how="inner")
+    samples = tree_samples(train, key, features, trees, psi, n, seed)
     feats = list(features)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:

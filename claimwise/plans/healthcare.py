@@ -21,8 +21,6 @@ Plan shape of the provider feature table::
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +29,9 @@ from claimwise.functions.columns import (age_at, day_span, equals_flag, flag,
                                          row_count_present, row_sum, safe_ratio,
                                          same_value_flag)
 from claimwise.session import output_path
+from claimwise.sources.files import parquet_sink
 from claimwise.sources.tables import columns_with_prefix, read_table
 
-log = logging.getLogger(__name__)
-
 CHRONIC_PREFIX = "ChronicCond_"
 DIAGNOSIS_PREFIX = "ClmDiagnosisCode_"
 PROCEDURE_PREFIX = "ClmProcedureCode_"
@@ -269,16 +266,16 @@ def observed_counts(report: dict) -> dict[str, int]:
 def provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the labelled provider feature table; return it.
 
-    The table replaces any earlier version under the output folder; row counts
-    of the claim union, the member join and the label join are logged from
-    observations collected by the same write job.
+    The table replaces any earlier version under the output folder. The row counts
+    of the claim union, the member join and the label join, observed by the same
+    write job, are saved beside it as ``provider_features_row_counts``.
     """
     report: dict = {}
     table = provider_feature_table(HealthcareTables(spark, data_dir), report)
     path = output_path(spark, data_dir, "provider_features")
     table.write.mode("overwrite").parquet(path)
-    counts = observed_counts(report)
-    log.info("provider_features rows: %s", counts)
+    counts = spark.createDataFrame(list(observed_counts(report).items()), "step string, rows long")
+    parquet_sink(counts.coalesce(1), output_path(spark, data_dir, "provider_features_row_counts"))
     return spark.read.parquet(path)
 
 

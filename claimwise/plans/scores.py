@@ -15,6 +15,7 @@ from claimwise.operators import evaluation as ev
 from claimwise.operators.bootstrap import resampled_metrics
 from claimwise.operators.ordering import exact_quantile
 from claimwise.session import materialize, output_path
+from claimwise.sources.files import parquet_sink
 from claimwise.sources.tables import read_table
 
 BY = ["model"]
@@ -195,19 +196,19 @@ def provider_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score rows unusable for evaluation, with the first failing reason.
 
-    Rejected rows are also written to a quarantine table (replacing earlier
-    versions); valid rows are what ``vehicle_scored`` evaluates.
+    Rejected rows go to the table ``vehicle_score_quarantine``, the others to
+    ``vehicle_scores_valid``, which evaluations can start from. Both replace earlier versions.
     """
     scores = read_table(spark, data_dir, "vehicle_scores")
     claims = read_table(spark, data_dir, "vehicle_claims").select(
         "PolicyNumber", F.lit(True).alias("__known"))
-    checked = scores.join(claims, on="PolicyNumber", how="left")
     s = F.col("score")
     reason = (F.when(s.isNull() | F.isnan(s), F.lit("null_score"))
               .when((s < 0) | (s > 1), F.lit("out_of_range"))
               .when(F.col("__known").isNull(), F.lit("unknown_claim")))
-    rejected = checked.select("PolicyNumber", "model", "score", reason.alias("reason")).filter(
-        F.col("reason").isNotNull())
+    checked = materialize(scores.join(claims, on="PolicyNumber", how="left")
+                          .select(*scores.columns, reason.alias("reason")))
+    parquet_sink(checked.where("reason IS NULL").drop("reason"), output_path(spark, data_dir, "vehicle_scores_valid"))
     path = output_path(spark, data_dir, "vehicle_score_quarantine")
-    rejected.write.mode("overwrite").parquet(path)
+    parquet_sink(checked.where("reason IS NOT NULL").select("PolicyNumber", "model", "score", "reason"), path)
     return spark.read.parquet(path)

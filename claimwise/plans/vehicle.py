@@ -8,8 +8,6 @@ are never shuffled; the only exchange is the tiny final merge of the fit.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +16,9 @@ from claimwise.functions.columns import (coerce_numeric, compare_flag, cyclical,
                                          fill_unknown, flag, map_lookup, membership_flag)
 from claimwise.operators import profile, transforms
 from claimwise.session import output_path
-from claimwise.sources.files import distribution_json_sink
+from claimwise.sources.files import distribution_json_sink, parquet_sink
 from claimwise.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 KEY = "PolicyNumber"
 LABEL = "FraudFound_P"
 NUMERIC_FILL = ["Deductible", "DriverRating", "WeekOfMonth", "WeekOfMonthClaimed", "Year"]
@@ -184,13 +180,12 @@ def vehicle_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and encode the vehicle claims; write the feature table and a
-    class-to-count JSON object (both replacing earlier versions); log the input
-    shape and per-column null counts."""
+    class-to-count JSON object (both replacing earlier versions). The input's shape and
+    null counts per column are saved beside them as ``vehicle_claims_shape`` and
+    ``vehicle_claims_null_counts``."""
     claims = vehicle_claims(spark, data_dir)
-    shape = profile.table_shape(claims, "vehicle_claims").first()
-    nulls = profile.null_profile(claims).collect()
-    log.info("vehicle_claims shape: %s; null counts: %s", shape.asDict(),
-             {r.column_name: r.null_count for r in nulls})
+    parquet_sink(profile.table_shape(claims, "vehicle_claims"), output_path(spark, data_dir, "vehicle_claims_shape"))
+    parquet_sink(profile.null_profile(claims), output_path(spark, data_dir, "vehicle_claims_null_counts"))
     table = vehicle_feature_table(claims)
     path = output_path(spark, data_dir, "vehicle_claim_features")
     table.write.mode("overwrite").parquet(path)

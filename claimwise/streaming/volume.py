@@ -13,7 +13,9 @@ stateful queries keep the result:
   counted per (Provider, kind).
 
 Each query rewrites its complete result per micro-batch from its checkpointed
-state; the batch job then joins the two small per-provider tables.
+state. The distinct counts run first; every update of the sums then joins them and
+rewrites the per-provider table, so the table is whole after each update and
+exact once both queries have caught up.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.functions.columns import equals_flag
+from claimwise.sources.files import parquet_sink
 from claimwise.sources.tables import read_table
 from claimwise.streaming.sources import job_state_root, run_to_completion, table_stream
 
@@ -40,7 +43,7 @@ def _claims(stream: DataFrame, claim_type: str) -> DataFrame:
 
 def _overwrite_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        parquet_sink(batch, path)
     return write
 
 
@@ -71,23 +74,27 @@ def streaming_provider_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = triples.dropDuplicates(["Provider", "kind", "value"]).groupBy(
         "Provider", "kind").agg(F.count(F.lit(1)).alias("n"))
 
-    sums_path = posixpath.join(root, "sums")
+    table_path = posixpath.join(root, "provider_volume")
     distinct_path = posixpath.join(root, "distinct")
-    q1 = (sums.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sums_path))
-          .option("checkpointLocation", posixpath.join(root, "_checkpoints", "sums"))
-          .trigger(availableNow=True).start())
-    q2 = (distinct.writeStream.outputMode("complete")
-          .foreachBatch(_overwrite_each_batch(distinct_path))
-          .option("checkpointLocation", posixpath.join(root, "_checkpoints", "distinct"))
-          .trigger(availableNow=True).start())
-    run_to_completion(q1)
-    run_to_completion(q2)
-
-    counts = spark.read.parquet(distinct_path).groupBy("Provider").agg(
+
+    def write_table(batch: DataFrame, batch_id: int) -> None:
+        parquet_sink(provider_table(batch, spark.read.parquet(distinct_path)), table_path)
+
+    run_to_completion(distinct.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(distinct_path))
+                      .option("checkpointLocation", posixpath.join(root, "_checkpoints", "distinct"))
+                      .trigger(availableNow=True).start())
+    run_to_completion(sums.writeStream.outputMode("complete").foreachBatch(write_table)
+                      .option("checkpointLocation", posixpath.join(root, "_checkpoints", "sums"))
+                      .trigger(availableNow=True).start())
+    return spark.read.parquet(table_path)
+
+
+def provider_table(totals: DataFrame, distinct: DataFrame) -> DataFrame:
+    """One row per provider from its sums and its distinct counts by kind."""
+    counts = distinct.groupBy("Provider").agg(
         *[F.coalesce(F.max(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(name)
           for k, name in [("bene", "unique_benes"), ("attending", "unique_attending"),
                           ("operating", "unique_operating")]])
-    totals = spark.read.parquet(sums_path)
     return totals.join(counts, on="Provider", how="left").select(
         "Provider", "total_claims", "ip_claims", "op_claims", "total_reimbursed",
         F.try_divide(F.col("total_reimbursed"), F.col("n_reimbursed")).alias(
