@@ -17,7 +17,9 @@ BANDS, ROWS = 8, 4
 #: similarity of 0.8, all but 5 in 1000 pairs do.
 AGREEMENT = 0.6
 #: Members of a bucket, after its smallest, that all others are checked against.
-MORE_PIVOTS = 2
+MORE_PIVOTS = 1
+#: Shingles are told rare from common by counts in this many slots.
+RARITY_SLOTS = 1 << 17
 
 
 def flips(count: int, seed: int = 1) -> list[int]:
@@ -50,20 +52,72 @@ def signatures_agree(left: Column, right: Column) -> Column:
     return F.size(same) >= F.size(left) * AGREEMENT
 
 
+def rarity_order(shingles: DataFrame) -> Callable[[Column], Column]:
+    """Sorts an array of shingles from rare to common, as counted in the column ``shingle``.
+
+    Counts are kept by hash slot and rounded to powers of two, so the table has a fixed
+    size. The order depends on nothing but the shingle, so it is the same for all arrays.
+    """
+    def slot(shingle: Column) -> Column:
+        return F.pmod(F.xxhash64(shingle), F.lit(RARITY_SLOTS)).cast("int")
+
+    table = bytearray(RARITY_SLOTS)
+    counted = shingles.select(slot(F.col("shingle")).alias("slot")).groupBy("slot").count()
+    for at, level in counted.select("slot", F.floor(F.log2("count")).cast("int")).collect():
+        table[at] = level
+    levels = F.lit(bytes(table))
+    return lambda array: F.transform(
+        F.sort_array(F.transform(array, lambda x: F.struct(F.substring(levels, slot(x) + 1, F.lit(1)).alias("level"),
+                                                           x.alias("x")))), lambda pair: pair["x"])
+
+
+def pairs_by_rare_shingles(placed: DataFrame, bodies: DataFrame, shingles: Callable[[Column], Column],
+                           similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be alike, of one bucket but of different groups.
+
+    ``placed`` has ``bucket``, ``node`` and ``group``. With the shingles of all nodes in one
+    order, two alike nodes must share one near the start: among the first
+    n - 2 s n / (1 + s) + 1 of the node with fewer shingles, and the first n - s n + 1 of
+    the other. As rare shingles come first, nodes that have only common text together
+    don't meet, however many they are; no alike pair is lost.
+    """
+    wanted = small_side(settle(placed.select("node").distinct()))
+    held = settle(bodies.join(wanted, "node", "left_semi").select("node", shingles(F.col("body")).alias("all")))
+    ordered = rarity_order(held.select(F.explode("all").alias("shingle")))(F.col("all"))
+
+    def first(share: float) -> Column:
+        return (F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1).cast("int")
+
+    starts = (held.select("node", F.size("all").alias("n"), ordered.alias("all"))
+              .select("node", "n", first(2 * similarity / (1 + similarity)).alias("near"),
+                      F.slice("all", F.lit(1), first(similarity)).alias("start")))
+    keyed = (placed.join(small_side(settle(starts), 1 + F.size("start")), "node")
+             .select("bucket", "node", "group", "n", "near", F.posexplode("start").alias("at", "shingle"))
+             .withColumn("key", F.xxhash64("bucket", "shingle")))
+    shared = keyed.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
+    keyed = settle(keyed.join(shared.select("key"), "key").select("key", "node", "group", "n", (F.col("at") < F.col("near")).alias("near")))
+    less = keyed.where("near").select("key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"))
+    more = keyed.select("key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"))
+    return less.join(more, "key").where(
+        (F.col("group_a") != F.col("group_b")) & (F.col("n_a") + 1e-9 >= F.col("n_b") * similarity)
+        & ((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))).select("a", "b")
+
+
 def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
-                 same: Callable[[Column, Column], Column]) -> DataFrame:
+                 shingles: Callable[[Column], Column], similarity: float) -> DataFrame:
     """Groups of nodes that chains of like pairs connect, as ``node``, ``component``.
 
     ``members`` has a row for each ``bucket`` that a ``node`` (a long) is in; rows may repeat.
-    ``describe`` takes a table of nodes and returns ``node``, ``signature`` and ``body``; ``same`` says
-    whether two bodies are alike, and is only asked if the signatures agree. Nodes without
-    a partner are left out; ``component`` is the smallest node of a group.
+    ``describe`` takes a table of nodes and returns ``node``, ``signature`` and ``body``, and
+    ``shingles`` turns a body into its distinct shingles. Two nodes are alike if these have a
+    Jaccard similarity of ``similarity``, which is only computed if the signatures agree. Nodes
+    without a partner are left out; ``component`` is the smallest node of a group.
 
     First each member is checked against the smallest of its bucket, which takes as many
     checks as members and settles groups of copies. MORE_PIVOTS other members follow, which
-    draws most near copies of a large group into it. Then only members of one bucket that
-    are still in different groups meet, so no link is lost and a large group of copies
-    never expands into all of its pairs.
+    draws most near copies of a large group into it. Then those members of one bucket meet
+    that are still in different groups and share a rare enough shingle, so no link is lost
+    and a large group never expands into all of its pairs.
     """
     pivots = settle(members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("top"))
                     .where("pivot < top").select("bucket", "pivot"))
@@ -80,7 +134,7 @@ def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
 
         likely = settle(with_both(pairs, "signature")
                         .where(signatures_agree(F.col("left"), F.col("right"))).select("a", "b"))
-        return with_both(likely, "body").where(same(F.col("left"), F.col("right"))).select("a", "b")
+        return with_both(likely, "body").where(alike(shingles(F.col("left")), shingles(F.col("right")), similarity)).select("a", "b")
 
     near = verify(shared.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
     groups = connected_components(near, "a", "b")
@@ -107,7 +161,6 @@ def link_buckets(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
         pairs = rest.join(small_side(chosen), "bucket").where("group <> group_b").select(F.col("node").alias("a"), "b")
         groups = linked(groups, pairs)
         rest = mixed_members(groups)
-    pairs = (rest.select("bucket", F.col("node").alias("a"), F.col("group").alias("group_a"))
-             .join(rest.select("bucket", F.col("node").alias("b"), F.col("group").alias("group_b")), "bucket")
-             .where("group_a < group_b").select("a", "b"))
-    return linked(groups, pairs)
+    if rest.isEmpty():
+        return groups
+    return linked(groups, pairs_by_rare_shingles(rest, known, shingles, similarity))

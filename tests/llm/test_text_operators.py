@@ -237,3 +237,29 @@ def test_documents_without_or_with_repeated_ids_stay_once(spark, tmp_path):
     spark.createDataFrame([("a", leaked)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     left = corpus_pipeline.drop_benchmark_text(spark, kept, str(tmp_path)).collect()
     assert len(left) == 5 and leaked not in {r.text for r in left}
+
+
+def test_line_groups_equal_those_of_all_pairs(spark):
+    """Made-up lines around a few templates, many of them just below or above the similarity."""
+    rng = random.Random(8)
+    templates = [prose(100 + i, 14).split() for i in range(3)]
+    lines = []
+    for i in range(260):
+        words = list(rng.choice(templates))
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            words[rng.randrange(len(words))] = f"{rng.randrange(10 ** 5)}"
+        lines.append(" ".join(words))
+    sets = [{x[i:i + 8] for i in range(len(x) - 7)} for x in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {}
+    for r in line_dedup.near_duplicate_lines(docs).collect():
+        found.setdefault(r.group_id, set()).add(r.doc_id)
+    together = sum(len(g) - 1 for g in found.values())
+    assert all(len({group[i] for i in g}) == 1 for g in found.values())
+    assert together >= 0.98 * (len(lines) - len(set(group)))
