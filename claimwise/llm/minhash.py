@@ -82,7 +82,7 @@ def pairs_by_rare_shingles(placed: DataFrame, bodies: DataFrame, shingles: Calla
     don't meet, however many they are; no alike pair is lost.
     """
     wanted = small_side(settle(placed.select("node").distinct()))
-    held = settle(bodies.join(wanted, "node", "left_semi").select("node", shingles(F.col("body")).alias("all")))
+    held = bodies.join(wanted, "node", "left_semi").select("node", shingles(F.col("body")).alias("all"))
     ordered = rarity_order(held.select(F.explode("all").alias("shingle")))(F.col("all"))
 
     def first(share: float) -> Column:
@@ -91,11 +91,10 @@ def pairs_by_rare_shingles(placed: DataFrame, bodies: DataFrame, shingles: Calla
     starts = (held.select("node", F.size("all").alias("n"), ordered.alias("all"))
               .select("node", "n", first(2 * similarity / (1 + similarity)).alias("near"),
                       F.slice("all", F.lit(1), first(similarity)).alias("start")))
-    keyed = (placed.join(small_side(settle(starts), 1 + F.size("start")), "node")
+    keyed = (placed.join(starts, "node")
              .select("bucket", "node", "group", "n", "near", F.posexplode("start").alias("at", "shingle"))
              .withColumn("key", F.xxhash64("bucket", "shingle")))
-    shared = keyed.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-    keyed = settle(keyed.join(shared.select("key"), "key").select("key", "node", "group", "n", (F.col("at") < F.col("near")).alias("near")))
+    keyed = keyed.select("key", "node", "group", "n", (F.col("at") < F.col("near")).alias("near"))
     less = keyed.where("near").select("key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n_a"))
     more = keyed.select("key", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"))
     return less.join(more, "key").where(

@@ -30,7 +30,7 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 #: Text bytes of one language that are numbered and stored together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 #: Tables of frequent phrases have 2 ** FILTER_BITS bits: 8 MB.
 FILTER_BITS = 26
 #: Candidates in one trie; more of them take several passes over the stored words.
@@ -165,16 +165,18 @@ def candidate_phrases(stored: DataFrame) -> DataFrame:
         found = []
         for length in range(2, MAX_WORDS + 1):
             places = possible_places(lang, words, length, tables[length - 1].value)
-            places = places[marked(tables[length].value, phrase_keys(lang, words, length)[places])]
+            keys = phrase_keys(lang, words, length)[places]
+            frequent = marked(tables[length].value, keys)
+            places = places[frequent][np.unique(keys[frequent], return_index=True)[1]]
             rows = np.zeros((len(places), MAX_WORDS), dtype=np.int64)
             for i in range(length):
                 rows[:, i] = words[places + i]
             found.append(rows)
-        return list(np.unique(np.concatenate(found), axis=0).T)
+        return list(np.concatenate(found).T)
 
     candidates = settle(map_words(stored, "lang string, w1 long, w2 long, w3 long", phrases).distinct())
     for table in tables:
-        table.unpersist()
+        table.destroy()
     return candidates
 
 
@@ -192,8 +194,8 @@ class PhraseTrie:
         self.words = np.unique(phrases[phrases != 0])
         self.phrases, self.lang_of = phrases, lang_of.astype(np.int32)
         self.width = max(len(self.words), len(langs)) + 1
-        self.base = np.zeros(3 * self.width, dtype=np.int32)
-        self.check = np.full(3 * self.width, -1, dtype=np.int32)
+        self.base = np.zeros(2 * self.width, dtype=np.int32)
+        self.check = np.full(2 * self.width, -1, dtype=np.int32)
         self.check[0] = 0
         self.end = np.zeros(len(phrases), dtype=np.int64)
         self.add_level(lang_of.astype(np.int64) + 1)
@@ -203,18 +205,27 @@ class PhraseTrie:
     def add_level(self, step: np.ndarray) -> None:
         """Add a transition from each phrase's state by its next word (0: the phrase has ended).
 
-        States with about equally many successors try random places at once; those whose
-        slots are all free, and claimed by no other, stay. The fullest states go first.
+        A state that most words can follow gets a stretch of its own. Of the others, those
+        with about equally many successors try random places at once, the fullest first;
+        those whose slots are all free, and claimed by no other, stay.
         """
         on = np.flatnonzero(step)
         edges, which = np.unique(self.end[on] * self.width + step[on], return_inverse=True)
         parents, numbers = np.divmod(edges, self.width)
         starts = np.flatnonzero(np.diff(parents, prepend=-1))
         sizes = np.diff(starts, append=len(parents))
-        self.extend(2 * len(edges))
         target = np.zeros(len(edges), dtype=np.int64)
-        random = np.random.default_rng(len(edges))
         left = np.argsort(-sizes, kind="stable")
+        dense = np.count_nonzero(8 * sizes > self.width)
+        for i in left[:dense]:
+            edge = slice(starts[i], starts[i] + sizes[i])
+            self.base[parents[starts[i]]] = len(self.check)
+            target[edge] = len(self.check) + numbers[edge]
+            self.extend(self.width)
+            self.check[target[edge]] = parents[starts[i]]
+        left = left[dense:]
+        self.extend(2 * sizes[left].sum())
+        random, misses = np.random.default_rng(len(edges)), 0
         while len(left):
             trying = left[:np.count_nonzero(2 * sizes[left] > sizes[left].max())]
             lengths = sizes[trying]
@@ -232,8 +243,10 @@ class PhraseTrie:
             self.check[slot[kept]] = parents[edge[kept]]
             target[edge[kept]] = slot[kept]
             left = np.concatenate([trying[~fits], left[len(trying):]])
-            if 10 * np.count_nonzero(fits) < len(trying):
-                self.extend(len(self.check) // 4 + self.width)
+            misses = misses + 1 if 10 * np.count_nonzero(fits) < len(trying) else 0
+            if misses == 20:
+                self.extend(len(self.check) // 4)
+                misses = 0
         self.end[on] = target[which]
 
     def extend(self, room: int) -> None:
@@ -280,7 +293,7 @@ def count_phrases(stored: DataFrame, candidates: DataFrame) -> DataFrame:
         found = map_words(stored, "lang string, w1 long, w2 long, w3 long, f long", occurrences)
         counted.append(settle(found.groupBy("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f"))
                               .where(f"f >= {MIN_COUNT}")))
-        trie.unpersist()
+        trie.destroy()
     out = counted[0] if counted else candidates.withColumn("f", F.lit(0).cast("long"))
     for more in counted[1:]:
         out = out.unionAll(more)
