@@ -1,5 +1,5 @@
-"""Signs of fraud that a single claim or provider doesn't show: overlapping stays, shared
-patients, and billing that jumps from one month to the next."""
+"""Signs of fraud in claims: impossible dates, overlapping stays, patients shared with
+fraudulent providers, and billing that jumps from one month to the next."""
 
 from __future__ import annotations
 
@@ -103,3 +103,28 @@ def provider_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_billing(latest_versions(rows).where("Provider IS NOT NULL").select(
         "Provider", parse_date_strict("ClaimStartDt", "ClaimStartDt").alias("day"),
         F.col("InscClaimAmtReimbursed").alias("amount")))
+
+
+def claim_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim versions with impossible dates: one row per broken rule, with the days it is off by.
+
+    Copies of a version count once. A missing or invalid date, or an unknown member, breaks no rule.
+    """
+    columns = ["ClaimID", "ClaimType", "ReceivedTs", "BeneID", "Provider", "ClaimStartDt", "ClaimEndDt",
+               "AdmissionDt", "DischargeDt"]
+    claims = claim_rows([(read_table(spark, data_dir, "inpatient_claims"), "IP"),
+                         (read_table(spark, data_dir, "outpatient_claims"), "OP")]).select(columns)
+    members = read_table(spark, data_dir, "beneficiaries").select("BeneID", "DOB", "DOD").dropDuplicates(["BeneID"])
+
+    def days(start: str, end: str) -> Column:
+        return F.datediff(parse_date_lenient(end), parse_date_lenient(start))
+
+    rules = {"ends_before_start": days("ClaimEndDt", "ClaimStartDt"),
+             "discharged_before_admission": days("DischargeDt", "AdmissionDt"),
+             "starts_before_birth": days("ClaimStartDt", "DOB"),
+             "starts_after_death": days("DOD", "ClaimStartDt")}
+    broken = F.array(*[F.struct(F.lit(rule).alias("rule"), off.alias("days")) for rule, off in rules.items()])
+    # Few rows break a rule, so copies are dropped only among those.
+    return (claims.join(members, "BeneID", "left").select("*", F.inline(broken)).where("days > 0")
+            .dropDuplicates(["ClaimID", "ClaimType", "ReceivedTs", "rule"])
+            .select("ClaimID", "ClaimType", "ReceivedTs", "rule", "days", "BeneID", "Provider"))

@@ -52,3 +52,21 @@ FROM filled f LEFT JOIN filled b
   ON b.Provider = f.Provider AND b.month < f.month AND b.month >= f.month - INTERVAL 3 MONTH
 GROUP BY f.Provider, f.month, f.claims, f.reimbursed
 """
+
+CLAIM_DATE_VIOLATIONS_SQL = """
+WITH claims AS (
+    SELECT ClaimID, 'IP' AS ClaimType, ReceivedTs, BeneID, Provider, ClaimStartDt, ClaimEndDt, AdmissionDt, DischargeDt
+    FROM inpatient_claims
+    UNION SELECT ClaimID, 'OP', ReceivedTs, BeneID, Provider, ClaimStartDt, ClaimEndDt, NULL, NULL FROM outpatient_claims
+), dated AS (
+    SELECT c.*, TRY_CAST(ClaimStartDt AS DATE) AS s, TRY_CAST(ClaimEndDt AS DATE) AS e, TRY_CAST(AdmissionDt AS DATE) AS a,
+           TRY_CAST(DischargeDt AS DATE) AS d, TRY_CAST(m.DOB AS DATE) AS born, TRY_CAST(m.DOD AS DATE) AS died
+    FROM claims c LEFT JOIN (SELECT DISTINCT BeneID, DOB, DOD FROM beneficiaries) m USING (BeneID)
+), broken AS (
+    SELECT *, 'ends_before_start' AS rule, s - e AS days FROM dated
+    UNION ALL SELECT *, 'discharged_before_admission', a - d FROM dated
+    UNION ALL SELECT *, 'starts_before_birth', born - s FROM dated
+    UNION ALL SELECT *, 'starts_after_death', s - died FROM dated
+)
+SELECT ClaimID, ClaimType, ReceivedTs, rule, CAST(days AS INTEGER) AS days, BeneID, Provider FROM broken WHERE days > 0
+"""
