@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -16,8 +17,10 @@ NEIGHBOURS = 20
 #: Hash tables, hash functions in each, and the width of a function's cells for vectors of
 #: length 1. More functions make smaller buckets: add some, and probes, for larger tables.
 TABLES, FUNCTIONS, WIDTH = 4, 6, 2.5
-#: Buckets that a query visits in each table.
+#: Buckets that a query visits in each table and band of lengths.
 PROBES = 24
+#: Place of a band's number in a bucket's, above the table and eight bits for each function.
+BAND_BITS = 8 * FUNCTIONS + TABLES.bit_length()
 #: Vectors of a bucket compared at once; a larger bucket is cut into several.
 BLOCK = 2048
 #: Vectors that give each query a lower bound: what scores less than the query's 2 * k-th
@@ -25,17 +28,21 @@ BLOCK = 2048
 SAMPLE = 2048
 #: Neighbours that a task holds before it passes them on.
 HELD = 1_000_000
+#: Numbers in the vectors of those queries that are compared with all rows in one pass: 64 MB.
+PASS_NUMBERS = 8_000_000
 
 
 class Hashing:
     """p-stable hash functions for the largest inner product.
 
-    An indexed vector is divided by the largest length and gets one more component that
-    makes its length 1; a query is scaled to length 1 and gets a zero. The nearest points
-    by distance then have the largest inner products.
+    Vectors are indexed in bands of similar length, so that a few long ones don't make all
+    others look alike. An indexed vector is divided by the largest length of its band and
+    gets one more component that makes its length 1; a query is scaled to length 1 and gets
+    a zero. The nearest points of a band then have its largest inner products.
+    ``longest`` holds the largest length of each band by the band's number.
     """
 
-    def __init__(self, size: int, longest: float, seed: int = 5):
+    def __init__(self, size: int, longest: dict[int, float], seed: int = 5):
         rng = np.random.default_rng(seed)
         self.longest = longest
         self.lines = rng.normal(size=(size + 1, TABLES * FUNCTIONS))
@@ -54,14 +61,14 @@ class Hashing:
             code = code << 8 | (cells[..., i] & 255)
         return code
 
-    def home(self, vectors: np.ndarray) -> np.ndarray:
+    def home(self, vectors: np.ndarray, bands: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        scaled = vectors / self.longest
+        scaled = vectors / np.array([self.longest[b] for b in bands])[:, None]
         rest = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
-        return self.bucket(np.floor(self.place(scaled, rest)).astype(np.int64))
+        return self.bucket(np.floor(self.place(scaled, rest)).astype(np.int64)) + (bands[:, None] << BAND_BITS)
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """The buckets that a query visits, the likeliest to hold neighbours first.
+        """The buckets that a query visits in each band, the likeliest to hold neighbours first.
 
         A move to the next cell costs the squared way to its border.
         """
@@ -73,7 +80,8 @@ class Hashing:
                    for i, m in enumerate(self.moves.T))
         order = np.argsort(cost, axis=-1, kind="stable")[..., :PROBES]
         found = self.bucket(cell[:, :, None, :].astype(np.int64) + self.moves[order])
-        return found.reshape(len(vectors), -1)
+        found = found.reshape(len(vectors), -1)
+        return np.concatenate([found + (band << BAND_BITS) for band in self.longest], axis=1)
 
 
 def best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
@@ -105,15 +113,51 @@ def compare(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
         yield own[q][top], ids[v][top], score[top]
 
 
+def compare_all(usable: DataFrame, queries: DataFrame, size: int, k: int) -> DataFrame:
+    """The ``k`` best of all rows for each of a few queries: ``query_id``, ``vec_id``, ``score``.
+
+    Each pass sends a bounded number of queries to all partitions, which return their own
+    best, so the indexed vectors stay where they are.
+    """
+    context = usable.sparkSession.sparkContext
+    passes = -(-queries.count() * size // PASS_NUMBERS)
+    found = []
+    for turn in range(passes):
+        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn).select("id", "v").collect()
+        if not part:
+            continue
+        asked = context.broadcast((np.array([r["id"] for r in part]), np.array([r["v"] for r in part])))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, vectors = asked.value
+            floors = np.full(len(own), -np.inf)
+            query, vec, score = np.array([], dtype=int), np.array([], dtype=int), np.array([])
+            for batch in batches:
+                for at in range(0, batch.num_rows, BLOCK):
+                    block = batch.slice(at, BLOCK)
+                    values = np.stack(block.column(1).to_numpy(zero_copy_only=False))
+                    more = compare(vectors, own, values, block.column(0).to_numpy(), floors, k)
+                    query, vec, score = map(np.concatenate, zip((query, vec, score), *more))
+                    top = best(query, vec, score, k)
+                    query, vec, score = query[top], vec[top], score[top]
+            yield pa.RecordBatch.from_pydict({"query_id": query, "vec_id": vec, "score": score})
+
+        found.append(settle(usable.select("id", "v").mapInArrow(scan, "query_id long, vec_id long, score double")))
+        asked.unpersist()
+    return reduce(DataFrame.unionAll, found)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, vec_id: str = "vec_id",
                        embedding: str = "embedding") -> DataFrame:
     """The ``k`` rows of largest inner product with each row that ``is_query`` selects.
 
     ``is_query`` is a SQL condition on ``vectors``. Columns: ``query_id``, ``rank`` (from 1),
     ``vec_id``, ``score``. A row is never its own neighbour; ties go to the smaller id.
+    Queries that find fewer than ``k`` rows in their buckets are compared with all rows, so
+    each gets ``k`` neighbours, or all other rows if there are fewer.
     Vectors that are null, zero, or hold null or non-finite components take no part, nor do
-    rows without an id. All vectors must have one length. Rows with the same id are taken as
-    one vector. Other columns are ignored.
+    rows without an id. A vector shorter than others counts as if it ended in zeros. Rows
+    with the same id are taken as one vector. Other columns are ignored.
     """
     norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
     usable = (vectors.select(F.col(vec_id).cast("long").alias("id"), F.expr(is_query).alias("asks"),
@@ -123,7 +167,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, v
     output = "query_id long, rank int, vec_id long, score double"
     if size is None:
         return vectors.sparkSession.createDataFrame([], output)
-    hashing = vectors.sparkSession.sparkContext.broadcast(Hashing(size, longest ** 0.5))
+    padded = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("v")))
+    # A band holds lengths that differ by less than a factor of two; norm is a squared length.
+    usable = (usable.withColumn("v", F.when(F.size("v") == size, F.col("v")).otherwise(padded))
+              .withColumn("band", F.floor((F.log2(F.lit(longest)) - F.log2("norm")) / 2)))
+    bands = {r["band"]: r["norm"] ** 0.5 for r in usable.groupBy("band").agg(F.max("norm").alias("norm")).collect()}
+    hashing = vectors.sparkSession.sparkContext.broadcast(Hashing(size, bands))
 
     sample = usable.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
     known = vectors.sparkSession.sparkContext.broadcast(
@@ -141,14 +190,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, v
             for batch in batches:
                 if batch.num_rows:
                     found = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
-                    buckets = hashing.value.probes(found) if queries else hashing.value.home(found)
+                    buckets = (hashing.value.probes(found) if queries
+                               else hashing.value.home(found, batch.column(2).to_numpy()))
                     floors = floor_of(batch.column(0).to_numpy(), found) if queries else np.zeros(len(found))
                     yield pa.RecordBatch.from_pydict({"id": batch.column(0), "v": batch.column(1), "floor": floors,
                                                       "buckets": pa.array(list(buckets))})
         return run
 
     schema = "id long, v array<double>, floor double, buckets array<long>"
-    index = settle(usable.select("id", "v").mapInArrow(hashed(False), schema)
+    index = settle(usable.select("id", "v", "band").mapInArrow(hashed(False), schema)
                    .select("id", "v", F.explode("buckets").alias("bucket")))
     blocks = index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     rows = index.join(blocks, "bucket").select(
@@ -186,10 +236,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, v
             yield passed_on()
 
     found = (rows.unionAll(probes).repartition("unit").sortWithinPartitions("unit")
-             .mapInArrow(search, "query_id long, vec_id long, score double").distinct())
+             .mapInArrow(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    near = settle(ranked(found))
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = settle(usable.where("asks").select("id", "v").join(full, "id", "left_anti"))
+    if short.isEmpty():
+        return near
+    whole = near.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+    return whole.select(near.columns).unionAll(ranked(compare_all(usable, short, size, k)))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,30 @@ def test_neighbours_match_brute_force(spark):
     assert all(abs(vectors[q] @ vectors[v] - s) < 1e-9 for (q, v), s in got.items())
 
 
+def exact_neighbours(vectors: dict[int, list[float]], query: int) -> list[int]:
+    score = {i: sum(a * b for a, b in zip(v, vectors[query])) for i, v in vectors.items() if i != query}
+    return sorted(score, key=lambda i: (-round(score[i], 9), i))[:20]
+
+
+def test_a_small_table_gives_all_neighbours(spark):
+    rng = random.Random(4)
+    vectors = {i: [rng.gauss(0, 1) for _ in range(8 - i % 2)] for i in range(10)}
+    table = spark.createDataFrame([*vectors.items(), (20, [0.0] * 8), (40, None)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, "vec_id % 5 = 0").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(q, v) for q in (0, 5) for v in exact_neighbours(vectors, q)]
+    assert nearest.nearest_neighbours(table.limit(0), "true").count() == 0
+    assert nearest.nearest_neighbours(table.where("vec_id = 0"), "true").count() == 0
+
+
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    rng = random.Random(5)
+    vectors = {i: [rng.gauss(0, 30 if i == 7 else 1) for _ in range(32)] for i in range(2000)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(table, "vec_id % 20 = 0").collect()}
+    assert len(found) == 100 * 20
+    assert sum((q, v) in found for q in range(0, 2000, 20) for v in exact_neighbours(vectors, q)) >= 0.9 * len(found)
+
+
 def test_licences_match_whatever_their_spelling(spark):
     text = LICENSES[0][1].upper().replace("SUBLICENSE", "sub-license").replace(",", " ,")
     rows = [(1, "Copyright (c) 2020 Somebody\n\n" + text), (2, "hello\nreleased under the MIT licence\n"),
