@@ -1,5 +1,6 @@
 """Signs of fraud in claims: impossible dates, overlapping stays, patients shared with
-fraudulent providers, and billing that jumps from one month to the next."""
+fraudulent providers, bills above those of peers, and billing that jumps from one month to
+the next."""
 
 from __future__ import annotations
 
@@ -105,6 +106,38 @@ def provider_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("InscClaimAmtReimbursed").alias("amount")))
 
 
+def peer_costs(claims: DataFrame) -> DataFrame:
+    """What each provider bills, against the mean bill of all others for the same groups.
+
+    ``claims`` has Provider, ``code`` and ``amount``, none of them null. Claims are summed by
+    provider and code first, so a code's window holds one row per provider. The others'
+    amounts are the running totals from both ends up to the provider, not a total less its
+    own: a provider's own amounts can't change what is expected of it, not even by rounding.
+    Claims whose code no other provider bills are left out.
+    """
+    own = claims.groupBy("Provider", "code").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    by_code = Window.partitionBy("code")
+
+    def others(column: str) -> Column:
+        sides = (by_code.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                 for order in (F.asc("Provider"), F.desc("Provider")))
+        return sum(F.coalesce(F.sum(column).over(side), F.lit(0)) for side in sides)
+
+    return (own.select("Provider", "n", "amount", others("n").alias("peer_n"), others("amount").alias("peer_amount"))
+            .where("peer_n > 0").groupBy("Provider").agg(
+                F.sum("n").alias("claims"), F.sum("amount").alias("reimbursed"),
+                F.sum(F.col("n") * F.col("peer_amount") / F.col("peer_n")).alias("expected"))
+            .withColumn("ratio", safe_ratio("reimbursed", "expected")))
+
+
+def provider_peer_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital bills of each provider against its peers', by each claim's latest version."""
+    claims = latest_versions(read_table(spark, data_dir, "inpatient_claims").select(
+        "ClaimID", "Provider", "DiagnosisGroupCode", "InscClaimAmtReimbursed", "ReceivedTs"))
+    return peer_costs(claims.select("Provider", F.col("DiagnosisGroupCode").alias("code"),
+                                    F.col("InscClaimAmtReimbursed").alias("amount")).dropna())
+
+
 def claim_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim versions with impossible dates: one row per broken rule, with the days it is off by.
 

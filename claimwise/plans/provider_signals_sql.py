@@ -70,3 +70,20 @@ WITH claims AS (
 )
 SELECT ClaimID, ClaimType, ReceivedTs, rule, CAST(days AS INTEGER) AS days, BeneID, Provider FROM broken WHERE days > 0
 """
+
+PROVIDER_PEER_COSTS_SQL = """
+WITH claims AS (
+    SELECT DISTINCT ClaimID, Provider, DiagnosisGroupCode AS code, InscClaimAmtReimbursed AS amount
+    FROM inpatient_claims
+    QUALIFY ReceivedTs = max(ReceivedTs) OVER (PARTITION BY ClaimID)
+), own AS (
+    SELECT Provider, code, count(*) AS n, sum(amount) AS amount FROM claims
+    WHERE Provider IS NOT NULL AND code IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT x.Provider, x.code, x.n, x.amount, sum(y.amount) / sum(y.n) AS peer_mean
+    FROM own x JOIN own y ON x.code = y.code AND x.Provider <> y.Provider GROUP BY ALL
+)
+SELECT Provider, CAST(sum(n) AS BIGINT) AS claims, sum(amount) AS reimbursed, sum(n * peer_mean) AS expected,
+       sum(amount) / nullif(sum(n * peer_mean), 0) AS ratio
+FROM compared GROUP BY Provider
+"""

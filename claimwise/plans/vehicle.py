@@ -15,6 +15,7 @@ from claimwise.functions import lookups as lk
 from claimwise.functions.columns import (coerce_numeric, compare_flag, cyclical, equals_flag,
                                          fill_unknown, flag, map_lookup, membership_flag)
 from claimwise.operators import profile, transforms
+from claimwise.operators.drift import column_drift
 from claimwise.session import output_path
 from claimwise.sources.files import distribution_json_sink, parquet_sink
 from claimwise.sources.tables import read_table
@@ -263,6 +264,14 @@ def vehicle_feature_preview(spark: SparkSession, data_dir: str, n: int = 5) -> D
     return vehicle_features_frame(spark, data_dir).orderBy(KEY).limit(n)
 
 
+def vehicle_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature, and the fraud rate, moved each year from all earlier years."""
+    features = vehicle_features_frame(spark, data_dir)
+    compared = [c for c in features.columns if c not in (KEY, "Year")]
+    return column_drift(features, "Year", compared).select(
+        F.col("period").cast("int").alias("year"), "feature", "drift", "n_rows", "n_earlier")
+
+
 def vehicle_median_approx(spark: SparkSession, data_dir: str,
                           accuracy: int = 10000) -> DataFrame:
     """Approximate fill medians (rank error at most n / accuracy) with exact counts."""

@@ -16,6 +16,7 @@ CASES = [
     (p.overlapping_hospital_stays, q.OVERLAPPING_HOSPITAL_STAYS_SQL),
     (p.provider_fraud_exposure, q.PROVIDER_FRAUD_EXPOSURE_SQL),
     (p.claim_date_violations, q.CLAIM_DATE_VIOLATIONS_SQL),
+    (p.provider_peer_costs, q.PROVIDER_PEER_COSTS_SQL),
     (p.provider_monthly_billing, q.PROVIDER_MONTHLY_BILLING_SQL),
 ]
 
