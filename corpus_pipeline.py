@@ -22,15 +22,21 @@ from claimwise.session import scratch_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts. A column ``score`` of theirs stays as it is."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     model = fit_quality(read_table(spark, sf_dir, "documents"), labels)
-    return score_quality(docs, model, docs.columns).where(F.col("score") >= THRESHOLD).drop("score")
+    own = {c: f"__{c}" for c in docs.columns if c.lower() == "score"}
+    scored = score_quality(docs.withColumnsRenamed(own), model, [own.get(c, c) for c in docs.columns])
+    return (scored.where(F.col("score") >= THRESHOLD).drop("score")
+            .withColumnsRenamed({new: old for old, new in own.items()}))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that repeat earlier ones; ``n_chars`` follows the text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the lines that repeat earlier ones; ``n_chars``, if there, follows the text."""
+    left = drop_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
