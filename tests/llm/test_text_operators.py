@@ -287,3 +287,17 @@ def test_line_groups_equal_those_of_all_pairs(spark):
     together = sum(len(g) - 1 for g in found.values())
     assert all(len({group[i] for i in g}) == 1 for g in found.values())
     assert together >= 0.98 * (len(lines) - len(set(group)))
+
+
+def test_pipeline_stages_keep_clashing_columns(spark, tmp_path):
+    """Made-up good and bad texts, in a table with a column ``score`` and none for the length."""
+    good = [(i, prose(200 + i, 60), f"s{i}") for i in range(0, 80, 2)]
+    bad = [(i, "buy now!!! $$$ click " * (5 + i), f"s{i}") for i in range(1, 80, 2)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, score string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 2 == 0)) for i in range(80)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_quality(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == good
+    assert sorted(map(tuple, corpus_pipeline.drop_lines(spark, kept, "").collect())) == good
