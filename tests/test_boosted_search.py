@@ -85,3 +85,21 @@ def test_tuned_experiment_report(spark, sf001):
         assert getattr(row, k) == pytest.approx(v)
     assert any(abs(row.threshold - t) < 1e-12 for t in threshold_grid())
     assert row == bs.boosted_trees_experiment(table, grid=SMALL_GRID).first()
+
+
+def test_siblings_share_the_sums_of_their_parent(monkeypatch):
+    rows, _ = made_up_rows()
+    summed, plain = [], np.bincount
+
+    def counting(cells, weights=None, minlength=0):
+        summed.append(0 if weights is None else len(weights))
+        return plain(cells, weights, minlength)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    g, h, used = 0.5 - rows.label, np.full(len(rows.label), 0.25), np.arange(len(rows.label))
+    tree, at = bt.grow_tree(rows, g, h, used, bt.BoostSettings(max_depth=4))
+    # Two sums of three features: all rows for the root, at most half of them for each level below.
+    assert sum(summed) <= 2 * 3 * len(used) * (1 + 3 / 2)
+    leaves = np.unique(at)
+    assert np.allclose(tree["G"][leaves], [g[at == leaf].sum() for leaf in leaves])
+    assert np.allclose(tree["H"][leaves], [h[at == leaf].sum() for leaf in leaves])
