@@ -43,3 +43,11 @@ def test_unique_counts_approx_within_tolerance(spark, sf001):
         | (F.abs(F.col("a.unique_operating") - F.col("e.unique_operating"))
            > 0.1 * F.col("e.unique_operating")))
     assert bad.count() == 0
+
+
+def test_distinct_counts_copy_only_the_counted_values(spark, odd):
+    plan = h.provider_features_frame(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    copies = [line for line in plan.splitlines() if "Expand" in line]
+    assert copies
+    for line in copies:
+        assert "BeneID" in line and "InscClaimAmtReimbursed" not in line and "more fields" not in line
