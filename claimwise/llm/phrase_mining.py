@@ -3,8 +3,8 @@
 The texts are read once and stored as word numbers. Phrases that may be frequent are found
 level by level, as all parts of a frequent phrase are frequent: counts of hashed phrases set
 bits in a table of fixed size, which may let others pass but loses no frequent one.
-Double-array tries of these candidates then go to every task, which moves all text positions
-through a trie at once and counts the states that end a phrase.
+Each stretch of text then puts the candidates that it holds into a double-array trie, moves
+all its positions through the trie at once and counts the states that end a phrase.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,7 +34,10 @@ TOP = 2000
 BLOCK_BYTES = 6 << 20
 #: Tables of frequent phrases have 2 ** FILTER_BITS bits: 8 MB.
 FILTER_BITS = 26
-#: Candidates in one trie; more of them take several passes over the stored words.
+#: Bits of a phrase's hash that tell it from others while counts are summed: shorter keys
+#: shuffle less, and a clash only lets a phrase pass that is then counted exactly.
+KEY_BITS = 40
+#: Phrases in one trie; a stored row with more of them takes several.
 TRIE_PHRASES = 500_000
 
 # Lower-cases A-Z, turns tabs into spaces and everything that ends a piece into a full stop.
@@ -49,10 +53,14 @@ def numbered(lang: str, texts: list[bytes]) -> dict:
     Word i of the row has number i + 1. Zeros stand between pieces, so that no phrase
     reaches over them.
     """
-    words = b".".join(texts).translate(PIECE_TABLE).replace(b".", b" . ").split()
     number: dict[bytes, int] = defaultdict(count().__next__)
     number[b"."]
-    ids = np.fromiter(map(number.__getitem__, words), dtype=np.int32, count=len(words))
+
+    def text_ids(text: bytes) -> np.ndarray:
+        words = text.translate(PIECE_TABLE).replace(b".", b" . ").split()
+        return np.fromiter(map(number.__getitem__, [*words, b"."]), dtype=np.int32, count=len(words) + 1)
+
+    ids = np.concatenate([text_ids(text) for text in texts])
     different = list(number)[1:]
     hashes = np.array([xxhash.xxh64_intdigest(w) or 1 for w in different], dtype=np.uint64)
     return {"lang": lang, "words": ids.tobytes(), "word": different, "id": hashes.view(np.int64),
@@ -147,37 +155,36 @@ def frequent_keys(counts: DataFrame) -> np.ndarray:
     return bits
 
 
-def candidate_phrases(stored: DataFrame) -> DataFrame:
-    """Phrases that may occur MIN_COUNT times: ``lang`` and the word hashes w1, w2, w3 (0: none).
-
-    Every phrase that does is among them, as its own bit and those of its parts are set.
-    """
+def frequent_tables(stored: DataFrame) -> list[Broadcast]:
+    """The tables of ``frequent_keys`` for phrases of 1 to MAX_WORDS words, from position 1 on."""
     context = stored.sparkSession.sparkContext
     tables = [context.broadcast(None)]
     for length in range(1, MAX_WORDS + 1):
         def tally(lang: str, words: np.ndarray, length=length, parts=tables[-1]) -> list[np.ndarray]:
             places = possible_places(lang, words, length, parts.value)
-            return list(np.unique(phrase_keys(lang, words, length)[places], return_counts=True))
+            keys, n = np.unique(phrase_keys(lang, words, length)[places] & (1 << KEY_BITS) - 1, return_counts=True)
+            return [keys, n]
 
         tables.append(context.broadcast(frequent_keys(map_words(stored, "lang string, key long, n long", tally))))
+    return tables
 
-    def phrases(lang: str, words: np.ndarray) -> list[np.ndarray]:
-        found = []
-        for length in range(2, MAX_WORDS + 1):
-            places = possible_places(lang, words, length, tables[length - 1].value)
-            keys = phrase_keys(lang, words, length)[places]
-            frequent = marked(tables[length].value, keys)
-            places = places[frequent][np.unique(keys[frequent], return_index=True)[1]]
-            rows = np.zeros((len(places), MAX_WORDS), dtype=np.int64)
-            for i in range(length):
-                rows[:, i] = words[places + i]
-            found.append(rows)
-        return list(np.concatenate(found).T)
-
-    candidates = settle(map_words(stored, "lang string, w1 long, w2 long, w3 long", phrases).distinct())
-    for table in tables:
-        table.destroy()
-    return candidates
+
+def possible_phrases(lang: str, words: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """The phrases of a text that may be frequent, once each: rows of MAX_WORDS word hashes (0: none).
+
+    Every frequent phrase is among them, as its own bit and those of its parts are set.
+    """
+    found = []
+    for length in range(2, MAX_WORDS + 1):
+        places = possible_places(lang, words, length, tables[length - 1])
+        keys = phrase_keys(lang, words, length)[places]
+        frequent = marked(tables[length], keys)
+        places = places[frequent][np.unique(keys[frequent], return_index=True)[1]]
+        rows = np.zeros((len(places), MAX_WORDS), dtype=np.int64)
+        for i in range(length):
+            rows[:, i] = words[places + i]
+        found.append(rows)
+    return np.concatenate(found)
 
 
 # ---------------------------------------------------------------- tries
@@ -270,34 +277,28 @@ class PhraseTrie:
         return np.bincount(np.concatenate(reached), minlength=len(self.check))
 
 
-def count_phrases(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``f``, the exact number of occurrences, of the candidates that have MIN_COUNT or more."""
-    context = stored.sparkSession.sparkContext
-    passes = -(-candidates.count() // TRIE_PHRASES)
-    counted = []
-    for i in range(passes):
-        rows = candidates.where(F.pmod(F.xxhash64("lang", "w1", "w2", "w3"), F.lit(passes)) == i).toArrow()
-        if not rows.num_rows:
-            continue
-        langs = rows["lang"].combine_chunks().dictionary_encode()
-        trie = context.broadcast(PhraseTrie(langs.dictionary.to_pylist(), langs.indices.to_numpy(), np.stack(
-            [rows[w].to_numpy() for w in ("w1", "w2", "w3")], axis=1)))
-
-        def occurrences(lang: str, words: np.ndarray, trie=trie) -> list[np.ndarray]:
-            t = trie.value
-            if lang not in t.langs:
-                return [np.zeros(0, dtype=np.int64)] * 4
-            n = np.where(t.lang_of == t.langs[lang], t.count(lang, words)[t.end], 0)
-            return [*t.phrases[n > 0].T, n[n > 0]]
-
-        found = map_words(stored, "lang string, w1 long, w2 long, w3 long, f long", occurrences)
-        counted.append(settle(found.groupBy("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f"))
-                              .where(f"f >= {MIN_COUNT}")))
-        trie.destroy()
-    out = counted[0] if counted else candidates.withColumn("f", F.lit(0).cast("long"))
-    for more in counted[1:]:
-        out = out.unionAll(more)
-    return out
+def count_phrases(stored: DataFrame) -> DataFrame:
+    """The phrases that occur MIN_COUNT times or more: ``lang``, word hashes w1, w2, w3 (0: none) and ``f``.
+
+    Each stored row gets tries of its own, which hold only phrases found in it. So the work
+    grows with the text, however many phrases the whole corpus has.
+    """
+    tables, size = frequent_tables(stored), TRIE_PHRASES
+
+    def occurrences(lang: str, words: np.ndarray) -> list[np.ndarray]:
+        phrases = possible_phrases(lang, words, [t.value for t in tables])
+        counts = [np.zeros(0, dtype=np.int64)]
+        for start in range(0, len(phrases), size):
+            part = phrases[start:start + size]
+            trie = PhraseTrie([lang], np.zeros(len(part)), part)
+            counts.append(trie.count(lang, words)[trie.end])
+        return [*phrases.T, np.concatenate(counts)]
+
+    found = map_words(stored, "lang string, w1 long, w2 long, w3 long, f long", occurrences)
+    counted = settle(found.groupBy("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f")).where(f"f >= {MIN_COUNT}"))
+    for table in tables:
+        table.destroy()
+    return counted
 
 
 # ---------------------------------------------------------------- scores
@@ -322,7 +323,7 @@ def mine_phrases(docs: DataFrame, top: int = TOP) -> DataFrame:
                    .groupBy("lang", "id").agg(F.min("word").cast("string").alias("word"), F.sum("n").alias("f")))
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     single = small_side(settle(words.where(f"f >= {MIN_COUNT}")))
-    phrases = count_phrases(stored, candidate_phrases(stored))
+    phrases = count_phrases(stored)
     for i in (1, 2, 3):
         phrases = phrases.join(single.select("lang", F.col("id").alias(f"w{i}"), F.col("word").alias(f"t{i}"),
                                              F.col("f").alias(f"f{i}")), ["lang", f"w{i}"], "left")

@@ -179,3 +179,11 @@ def test_empty_tables_give_no_rows(spark, docs):
     assert quality_rules.judge_documents(none, labels).count() == 0
     assert phrase_mining.mine_phrases(none).count() == 0
     assert filter_audit.order_effects(filter_audit.failed_filters(none), labels).count() == 0
+
+
+def test_text_is_read_once_however_many_phrases_there_are(monkeypatch, docs):
+    monkeypatch.setattr(phrase_mining, "TRIE_PHRASES", 50)
+    passes, map_words = [], phrase_mining.map_words
+    monkeypatch.setattr(phrase_mining, "map_words", lambda *args: passes.append(1) or map_words(*args))
+    assert phrase_mining.mine_phrases(docs).count() > 150
+    assert len(passes) == phrase_mining.MAX_WORDS + 1
