@@ -48,9 +48,13 @@ def claim_rows(tables: list[tuple[DataFrame, str]]) -> DataFrame:
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per ClaimID: the row with the greatest ReceivedTs, plus how many
-    rows (repeats included) the claim had."""
+    rows (repeats included) the claim had.
+
+    Few claims repeat within one part of the input, so whole rows go to their claim's
+    partition first and are sorted only there, not in every part of the input as well.
+    """
     payload = [c for c in rows.columns if c not in (KEY, "versions")]
-    agg = rows.groupBy(KEY).agg(
+    agg = rows.repartition(KEY).groupBy(KEY).agg(
         F.max_by(F.struct(*payload), F.col(TS)).alias("__row"),
         F.count(F.lit(1)).alias("versions"))
     return agg.select(KEY, *[F.col(f"__row.{c}").alias(c) for c in payload], "versions")

@@ -66,3 +66,11 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
         run_to_completion(query)
         counts.append(spark.read.parquet(out).count())
     assert counts[0] == counts[1] > 0
+
+
+def test_claims_are_sorted_once_in_their_own_partition(spark, odd):
+    from claimwise.operators.versions import claim_rows, latest_versions
+    from claimwise.sources.tables import read_table
+    plan = latest_versions(claim_rows([(read_table(spark, odd, "inpatient_claims"), "IP")]))
+    above, *below = plan._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert above.count("Sort [") == 1 and len(below) == 1 and "Sort" not in below[0]
