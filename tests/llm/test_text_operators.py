@@ -7,10 +7,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from claimwise.llm import (decontamination, license_scan, line_dedup, nearest, packing, passage_dedup,
-                           quality, sharding, simhash, token_counts)
+from claimwise.llm import (decontamination, license_scan, line_dedup, minhash, nearest, packing,
+                           passage_dedup, quality, sharding, simhash, token_counts)
 from claimwise.llm.license_texts import LICENSES, known_texts
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "iro", "ould", "ut", "ése")]
@@ -301,3 +302,10 @@ def test_pipeline_stages_keep_clashing_columns(spark, tmp_path):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == good
     assert sorted(map(tuple, corpus_pipeline.drop_lines(spark, kept, "").collect())) == good
+
+
+def test_plans_stay_small_when_shingles_are_sorted_by_rarity(spark):
+    rows = spark.createDataFrame([([7, 9, 8],), ([8, 7],), ([7],), ([7],)], "shingles array<long>")
+    found = minhash.sort_by_rarity(rows, "shingles")
+    assert sorted(r.shingles for r in found.collect()) == [[7], [7], [8, 7], [9, 8, 7]]
+    assert len(found._jdf.queryExecution().toString()) < minhash.RARITY_SLOTS
