@@ -309,3 +309,13 @@ def test_plans_stay_small_when_shingles_are_sorted_by_rarity(spark):
     found = minhash.sort_by_rarity(rows, "shingles")
     assert sorted(r.shingles for r in found.collect()) == [[7], [7], [8, 7], [9, 8, 7]]
     assert len(found._jdf.queryExecution().toString()) < minhash.RARITY_SLOTS
+
+
+def test_bucket_members_meet_only_if_enough_can_be_shared(spark):
+    shared = list(range(17))
+    bodies = spark.createDataFrame([(1, [*shared, 100]), (2, [*shared, *range(200, 204)]), (3, [*shared, *range(300, 303)])],
+                                   "node long, body array<long>")
+    placed = bodies.select(F.lit(0).alias("bucket"), "node", F.col("node").alias("group"))
+    pairs = minhash.pairs_by_rare_shingles(placed, bodies, lambda body: body, 0.8).distinct().collect()
+    # Node 1 has a similarity of 17 in 22 with node 2, and of 17 in 21 with node 3.
+    assert [tuple(pair) for pair in pairs] == [(1, 3)]
