@@ -1,12 +1,12 @@
 """Per-provider claim volume maintained continuously as claims stream in.
 
-Claims stream in, join the static member table (left join, so a claim without
-a member stays once and repeated member rows fan out as in the batch roll-up)
-and the static label table (inner join: only labelled providers). Two
-stateful queries keep the result:
+Claims stream in and join the static label table (inner join: only labelled
+providers). Two stateful queries keep the result:
 
 * counts, sums and maxima per provider - a streaming aggregate whose partial
-  aggregation runs before the state store shuffle;
+  aggregation runs before the state store shuffle. A claim counts once for each row
+  of its member, as in the batch roll-up, and once if it has none. Only members with
+  several rows change anything, so the claims are joined with those alone;
 * exact distinct patients and physicians - rows become (Provider, kind, value)
   triples, de-duplicated by a streaming ``dropDuplicates`` whose state is
   spread over all three key parts (a large provider is not one task), then
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.functions.columns import equals_flag
+from claimwise.session import materialize
 from claimwise.sources.files import parquet_sink
 from claimwise.sources.tables import read_table
 from claimwise.streaming.sources import job_state_root, run_to_completion, table_stream
@@ -41,6 +42,17 @@ def _claims(stream: DataFrame, claim_type: str) -> DataFrame:
                          F.lit(claim_type).alias("ClaimType"))
 
 
+def repeated_member_rows(members: DataFrame) -> DataFrame:
+    """The BeneID of every member row whose member has more than one.
+
+    A left join of claims with these rows gives as many rows as one with all members. They are
+    stored first because the plan of a stream is fixed before it runs: so the planner knows
+    their size, and shuffles the claims only if they are many.
+    """
+    repeated = members.groupBy("BeneID").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    return materialize(repeated.select("BeneID", F.explode(F.sequence(F.lit(1), "rows"))).select("BeneID"))
+
+
 def _overwrite_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         parquet_sink(batch, path)
@@ -54,8 +66,8 @@ def streaming_provider_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "provider_labels").select("Provider")
     claims = _claims(table_stream(spark, data_dir, "inpatient_claims"), "IP").unionByName(
         _claims(table_stream(spark, data_dir, "outpatient_claims"), "OP"))
-    joined = (claims.filter(F.col("Provider").isNotNull())
-              .join(members, on="BeneID", how="left")
+    claims = claims.filter(F.col("Provider").isNotNull())
+    joined = (claims.join(repeated_member_rows(members), on="BeneID", how="left")
               .join(labels, on="Provider", how="inner"))
 
     sums = joined.groupBy("Provider").agg(
@@ -66,7 +78,8 @@ def streaming_provider_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("InscClaimAmtReimbursed").alias("n_reimbursed"),
         F.max("InscClaimAmtReimbursed").alias("max_claim_reimbursed"),
         F.sum("DeductibleAmtPaid").alias("sum_deductible"))
-    triples = joined.select("Provider", F.explode(F.array(
+    # A member's further rows add no new patient or physician, so members aren't joined here.
+    triples = claims.join(labels, on="Provider", how="inner").select("Provider", F.explode(F.array(
         F.struct(F.lit("bene").alias("kind"), F.col("BeneID").alias("value")),
         F.struct(F.lit("attending").alias("kind"), F.col("AttendingPhysician").alias("value")),
         F.struct(F.lit("operating").alias("kind"), F.col("OperatingPhysician").alias("value")),

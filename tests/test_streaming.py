@@ -68,6 +68,24 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     assert counts[0] == counts[1] > 0
 
 
+def test_only_members_with_several_rows_reach_the_claims(spark):
+    """The rows are those of a join with all members, yet many single members cause no shuffle."""
+    odd_ids = spark.createDataFrame([("twice",), ("twice",), ("once",), (None,), (None,)], "BeneID string")
+    members = odd_ids.union(spark.range(50_000).selectExpr("concat('single', id)"))
+    claims = spark.createDataFrame([("twice", 1), ("twice", 2), ("once", 3), ("missing", 4), (None, 5)],
+                                   "BeneID string, claim int")
+    joined = claims.join(volume.repeated_member_rows(members), "BeneID", "left")
+    assert sorted(r.claim for r in joined.collect()) == [1, 1, 2, 2, 3, 4, 5]
+    assert sorted(r.claim for r in claims.join(members, "BeneID", "left").collect()) == [1, 1, 2, 2, 3, 4, 5]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        plan = claims.join(volume.repeated_member_rows(members), "BeneID", "left")
+        assert "hashpartitioning" not in plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_claims_are_sorted_once_in_their_own_partition(spark, odd):
     from claimwise.operators.versions import claim_rows, latest_versions
     from claimwise.sources.tables import read_table
