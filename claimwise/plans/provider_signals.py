provider_fraud_exposure: count each patient's providers beside its visits

Symptom: On 0.08 GB of tables the job wrote 98 MB and read 136 MB of shuffle data.
Evidence: The distinct visits were read back twice and shuffled twice by patient: once to count providers per patient, once to join these counts to the same visits.
Fix: A window over each patient's visits gives both counts, so visits are shuffled by patient once and the join is gone.
Effect: at 1 GB of input CPU 399 -> 364 s, shuffle 1.06 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 445 -> 243 MB; at 6 GB of input CPU 1546 -> 1156 s, shuffle 7.22 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 352 -> 312 s, shuffle 0.86 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 411 -> 243 MB.

@@ -57,8 +57,8 @@ def provider_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, how many of its patients also visit others, and others labelled fraudulent.
 
     Providers are never paired. Each patient's providers and fraudulent providers are counted
-    once, and a provider takes its own part off these counts, so a patient or provider with
-    very many claims costs one row per visit pair, and the rest is sums.
+    beside its visits, and a provider takes its own part off these counts, so a patient or
+    provider with very many claims costs one row per visit pair, and the rest is sums.
     """
     visits = (read_table(spark, data_dir, "inpatient_claims").select("Provider", "BeneID")
               .unionByName(read_table(spark, data_dir, "outpatient_claims").select("Provider", "BeneID"))
@@ -66,8 +66,10 @@ def provider_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "provider_labels").select(
         "Provider", equals_flag("PotentialFraud", "Yes").alias("fraud"))
     labelled = visits.join(labels, "Provider", "left").withColumn("fraud", F.coalesce("fraud", F.lit(0)))
-    patients = labelled.groupBy("BeneID").agg(F.count(F.lit(1)).alias("providers"), F.sum("fraud").alias("frauds"))
-    return (labelled.join(patients, "BeneID").groupBy("Provider").agg(
+    by_patient = Window.partitionBy("BeneID")
+    counted = labelled.select("Provider", "fraud", F.count(F.lit(1)).over(by_patient).alias("providers"),
+                              F.sum("fraud").over(by_patient).alias("frauds"))
+    return (counted.groupBy("Provider").agg(
         F.count(F.lit(1)).alias("patients"),
         F.count_if(F.col("providers") > 1).alias("shared_patients"),
         F.count_if(F.col("frauds") > F.col("fraud")).alias("exposed_patients"))

@@ -6,9 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimwise.plans import provider_signals as p
 from claimwise.plans import provider_signals_sql as q
+from claimwise.sources.tables import DECLARED_TYPES
 
 from support import assert_matches_sql
 
@@ -47,6 +49,27 @@ def test_each_overlap_is_found_once(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_repeated_and_incomplete_visits_expose_nobody(spark, tmp_path):
+    """Made-up visits: some come twice, others lack the patient or the provider."""
+    def write(name: str, rows: list[tuple], columns: str) -> None:
+        table = spark.createDataFrame(rows, columns)
+        table.select(*[F.col(c) if c in table.columns else F.lit(None).cast(kind).alias(c)
+                       for c, kind in DECLARED_TYPES[name].items()]).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    write("inpatient_claims", [("P1", "a"), ("P1", "b"), ("P1", "b"), (None, "b")], "Provider string, BeneID string")
+    write("outpatient_claims", [("P1", "b"), ("P2", "a"), ("P2", "c"), ("P3", "c"), ("P3", None), ("P4", None)],
+          "Provider string, BeneID string")
+    write("provider_labels", [("P1", "Yes"), ("P2", "No")], "Provider string, PotentialFraud string")
+    found = p.provider_fraud_exposure(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [("P1", 2, 1, 0, 0.0), ("P2", 2, 2, 1, 0.5), ("P3", 1, 1, 0, 0.0)]
+
+
+def test_visits_are_shuffled_once_by_patient(spark, odd):
+    plan = p.provider_fraud_exposure(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(BeneID") == 1
+    assert plan.count("Exchange hashpartitioning(Provider") == 2
+
+
 def test_months_without_claims_count_as_zero(spark):
     rows = [("P", dt.date(2009, 1, 5), 30.0), ("P", dt.date(2009, 1, 31), None), ("P", dt.date(2009, 4, 1), 20.0),
             ("P", dt.date(2009, 9, 9), 7.0), ("Q", dt.date(2008, 12, 31), 1.0)]
